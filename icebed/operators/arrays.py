@@ -288,3 +288,18 @@ def finite_rows(df: DataFrame, cols) -> DataFrame:
     for c in cols:
         cond = cond & is_finite(c)
     return df.where(cond)
+
+
+def cells_to_slabs(cells: DataFrame, name: str, n_cols: int, run_cells: int = 400) -> DataFrame:
+    """Pack (row_id, value) cells of a grid with ``n_cols`` columns into the slab
+    layout, runs of at most ``run_cells`` cells; a missing value becomes NaN.
+
+    Each group holds one run, so no group grows beyond ``run_cells`` cells.
+    """
+    i = F.expr(f"row_id div {int(n_cols)}")
+    j = F.expr(f"row_id % {int(n_cols)}")
+    keyed = cells.select(i.alias("i"), j.alias("j"), F.coalesce("value", F.lit(float("nan"))).alias("v"))
+    runs = keyed.groupBy("i", F.expr(f"(j div {int(run_cells)}) * {int(run_cells)}").alias("j0")).agg(
+        F.array_sort(F.collect_list(F.struct("j", "v"))).alias("cells"))
+    return runs.select(F.lit(name).alias("name"), "i", F.col("j0").cast("bigint").alias("j0"),
+                       F.transform("cells", lambda c: c["v"]).alias("vals"))

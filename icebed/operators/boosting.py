@@ -32,7 +32,7 @@ import time
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +41,29 @@ from icebed import columns as C
 from icebed.operators.sampling import partition_rows
 
 FEATURES = "features"
+ENCODED = "__enc_"
+# Largest finite double: stands in for +/- Infinity inside feature vectors.
+MAX_DOUBLE = "1.7976931348623157E308D"
+
+
+def encode_features(features, keep_invalid: bool) -> SQLTransformer:
+    """Order-preserving encoding of values MLlib's trees refuse.
+
+    Trees compare features against thresholds only, so +Infinity and -Infinity
+    behave exactly like the largest and smallest finite doubles, which replace
+    them.  With ``keep_invalid`` a null or NaN feature becomes the smallest
+    double as well, so a missing value always falls on the low side of a split;
+    otherwise it reaches the assembler, which stops the fit.
+    """
+    cases = []
+    for i, c in enumerate(features):
+        x = f"`{c}`"
+        miss = f"WHEN {x} IS NULL OR isnan({x}) THEN -{MAX_DOUBLE} " if keep_invalid else ""
+        cases.append(
+            f"CASE {miss}WHEN {x} = CAST('Infinity' AS DOUBLE) THEN {MAX_DOUBLE} "
+            f"WHEN {x} = CAST('-Infinity' AS DOUBLE) THEN -{MAX_DOUBLE} ELSE {x} END AS `{ENCODED}{i}`"
+        )
+    return SQLTransformer(statement=f"SELECT *, {', '.join(cases)} FROM __THIS__")
 
 
 @dataclass(frozen=True)
@@ -91,22 +114,28 @@ class FittedModel:
     def trees(self) -> GBTRegressionModel:
         return self.model.stages[-1]
 
+    def _helpers(self) -> list[str]:
+        return [FEATURES] + [f"{ENCODED}{i}" for i in range(len(self.features))]
+
     def predict(self, df: DataFrame) -> DataFrame:
-        """Add ``prediction``; the feature vector is dropped again."""
-        return self.model.transform(df).drop(FEATURES)
+        """Add ``prediction``; helper columns are dropped again."""
+        return self.model.transform(df).drop(*self._helpers())
 
     def errors_by_round(self, df: DataFrame, label: str = C.LABEL) -> list[float]:
         """Mean squared error over ``df`` of the model made of the first t trees,
         for t = 1 .. rounds, in one distributed pass."""
-        assembled = self.model.stages[0].transform(df.select(*self.features, label))
-        return list(self.trees.evaluateEachIteration(assembled.withColumnRenamed(label, "label"), "squared"))
+        assembled = df.select(*self.features, F.col(label).alias("label"))
+        for stage in self.model.stages[:-1]:
+            assembled = stage.transform(assembled)
+        return list(self.trees.evaluateEachIteration(assembled, "squared"))
 
 
 def fit(train: DataFrame, features, preset: Preset, label: str = C.LABEL, n_rows: int | None = None,
-        rows_per_partition: int = 1_000_000) -> FittedModel:
+        rows_per_partition: int = 1_000_000, keep_invalid: bool = False) -> FittedModel:
     """Fit assembler + boosted trees on ``train`` (row_id, features, label).
 
-    Rows must be clean: MLlib has no notion of a missing value.
+    Infinite features are encoded by :func:`encode_features`.  By default a
+    missing feature stops the fit; ``keep_invalid`` encodes it too.
     """
     features = tuple(features)
     if n_rows is None:
@@ -115,7 +144,9 @@ def fit(train: DataFrame, features, preset: Preset, label: str = C.LABEL, n_rows
         raise ValueError("cannot fit a model on an empty training set")
     laid = partition_rows(train.select(C.ROW_ID, *features, label), n_rows, rows_per_partition)
     pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=list(features), outputCol=FEATURES, handleInvalid="error"),
+        encode_features(features, keep_invalid),
+        VectorAssembler(inputCols=[f"{ENCODED}{i}" for i in range(len(features))], outputCol=FEATURES,
+                        handleInvalid="error"),
         estimator(preset, label),
     ])
     t0 = time.perf_counter()

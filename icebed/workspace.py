@@ -14,13 +14,23 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, registered with the context."""
+    """The shared checkpoint folder of the session, registered with the context.
+
+    On a cluster the folder must be configured.  Only a local-mode session
+    (one machine, where a local folder is visible to every task) without a
+    setting gets a fresh temporary folder of its own.
+    """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: point it at a folder shared by all executors"
+            )
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="icebed-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -84,3 +94,17 @@ def move_single_part(spark: SparkSession, folder: str, target: str, suffix: str)
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(f"{folder}/{parts[0]}"), dst):
         raise RuntimeError(f"could not move {parts[0]} to {target}")
     fs.delete(src_dir, True)
+
+
+def fingerprint(spark: SparkSession, path: str) -> tuple:
+    """(path, length, modification time) of a file or folder, so cached results
+    derived from it are not reused after it changes."""
+    fs, p, _ = _fs_and_path(spark, path)
+    st = fs.getFileStatus(p)
+    return (path, st.getLen(), st.getModificationTime())
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names a single file rather than a folder."""
+    fs, p, _ = _fs_and_path(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
