@@ -31,7 +31,7 @@ import math
 import time
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 
 from icebed import columns as C
 from icebed.operators.sampling import partition_rows
+from icebed.workspace import checkpoint_root
 
 FEATURES = "features"
 ENCODED = "__enc_"
@@ -143,15 +144,23 @@ def fit(train: DataFrame, features, preset: Preset, label: str = C.LABEL, n_rows
     if n_rows == 0:
         raise ValueError("cannot fit a model on an empty training set")
     laid = partition_rows(train.select(C.ROW_ID, *features, label), n_rows, rows_per_partition)
-    pipe = Pipeline(stages=[
+    prep = [
         encode_features(features, keep_invalid),
         VectorAssembler(inputCols=[f"{ENCODED}{i}" for i in range(len(features))], outputCol=FEATURES,
                         handleInvalid="error"),
-        estimator(preset, label),
-    ])
+    ]
+    assembled = laid
+    for stage in prep:
+        assembled = stage.transform(assembled)
+    # A reliable checkpoint in the shared folder: every tree level re-reads the
+    # training rows, and a short lineage keeps each of those tasks small and
+    # lets a lost executor's share be re-read instead of recomputed.
+    checkpoint_root(train.sparkSession)
+    assembled = assembled.select(FEATURES, label).checkpoint()
     t0 = time.perf_counter()
-    model = pipe.fit(laid)
-    return FittedModel(model, features, n_rows, time.perf_counter() - t0)
+    trees = estimator(preset, label).fit(assembled)
+    seconds = time.perf_counter() - t0
+    return FittedModel(PipelineModel(stages=prep + [trees]), features, n_rows, seconds)
 
 
 def with_prediction(fitted: FittedModel, df: DataFrame) -> DataFrame:
