@@ -24,6 +24,8 @@ def _norm(v):
         if math.isnan(v):
             return "NaN"
         return v
+    if v is pd.NaT:
+        return None
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo is None else v.tz_convert("UTC").tz_localize(None)
     if hasattr(v, "item"):
