@@ -1,10 +1,10 @@
 """Gradient-boosted regression trees on Spark MLlib.
 
-The source jobs use two presets of a boosted-tree regressor with squared error
+The workflows use two presets of a boosted-tree regressor with squared error
 and histogram split search.  Both map onto MLlib's ``GBTRegressor``:
 
 ========================  ===============================================
-source parameter          MLlib parameter
+preset parameter          MLlib parameter
 ========================  ===============================================
 rounds                    ``maxIter``
 max_depth                 ``maxDepth``

@@ -1,7 +1,7 @@
 """Derived speed columns, repeated-row collapse and the three cleaning rules.
 
-The source jobs clean in three different ways, and each keeps a different set of
-rows, so all three are offered:
+Three cleaning rules are in use, and each keeps a different set of rows, so
+all three are offered:
 
 * :func:`drop_missing_any` drops a row missing a value in any column;
 * :func:`drop_missing_in` looks only at the given columns;
@@ -42,7 +42,7 @@ def with_speed(df: DataFrame, name: str = C.SPEED) -> DataFrame:
 
 
 def with_speed_squared(df: DataFrame, name: str = C.SPEED) -> DataFrame:
-    """Add vx^2 + vy^2; one source job stores it under the speed's name."""
+    """Add vx^2 + vy^2; one training workflow stores it under the speed's name."""
     return df.withColumn(name, speed_squared())
 
 

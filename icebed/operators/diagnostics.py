@@ -1,6 +1,6 @@
-"""Residual diagnostics: the tables behind the source's charts.
+"""Residual diagnostics: the tables behind the model charts.
 
-Each chart of the source (scatter with identity line, residual histograms,
+Each chart (scatter with identity line, residual histograms,
 density overlays, kernel density curves) becomes a grouped aggregation.  Group
 statistics (a few numbers per group) are joined back with an ordinary join; AQE
 broadcasts them once it has measured their size.

@@ -47,7 +47,7 @@ def regression_metrics(df: DataFrame, by=(), label: str = "label", prediction: s
     )
 
 
-# Report keys and decimals of the two report formats of the source jobs.
+# Report keys of the metrics file (two variants) and of the console report.
 FILE_KEYS = ("MSE", "MAE", "R^2 score")
 FILE_KEYS_SHORT = ("MSE", "MAE", "R^2")
 CONSOLE_KEYS = ("RMSE", "MAE", "R²")

@@ -1,7 +1,7 @@
 """Jobs over the named arrays: shapes, checks, flattening and the positional
 pairing of the seven surface grids with the track matrix.
 
-The source jobs pair grid cell k (row-major) with track point k without
+Training tables pair grid cell k (row-major) with track point k without
 comparing map locations.  Two length rules exist: 'flat' cuts to the least
 cell count, 'first_dim' to the least grid row count (a much shorter prefix).
 """
