@@ -64,12 +64,15 @@ def drop_missing_any(df: DataFrame) -> DataFrame:
 
 def drop_missing_in(df: DataFrame, cols) -> DataFrame:
     """Keep rows whose ``cols`` are neither null nor NaN; other columns are ignored."""
-    return df.where(_all([~is_missing(c) for c in cols]))
+    return df.where(_all([F.col(c).isNotNull() & ~F.isnan(c) for c in cols]))
 
 
 def keep_finite(df: DataFrame, cols) -> DataFrame:
-    """Keep rows whose ``cols`` are all finite: not null, NaN or infinite."""
-    return df.where(_all([is_finite(c) for c in cols]))
+    """Keep rows whose ``cols`` are all finite: not null, NaN or infinite.
+
+    The explicit not-null tests are pushed into the Parquet scan.
+    """
+    return df.where(_all([F.col(c).isNotNull() & is_finite(c) for c in cols]))
 
 
 def model_columns(df: DataFrame, features=C.FEATURE_SETS["full"], target: str = C.TARGET) -> DataFrame:

@@ -23,3 +23,35 @@ EXACT = [
 def test_matches_reference_sql(spark, request, which, name, job, sql, key):
     folder = request.getfixturevalue(which)
     assert_matches(job(spark, folder), sql, folder, key=key, rel=1e-12, abs_tol=0)
+
+
+def _cells(rows):
+    return {(r["row_id"],): tuple(r[g] for g in ("a", "b", "c")) for r in rows}
+
+
+def test_zip_handles_runs_that_do_not_line_up(spark):
+    from icebed.operators import arrays as ops
+
+    # Three 2 x 6 grids: 'a' in runs of 3, 'b' in runs of 2, 'c' in runs of 3
+    # except row 1, split 4 + 2; one run of 'a' is delivered twice.
+    def runs(name, cuts):
+        out = []
+        for i in range(2):
+            start = 0
+            for n in cuts[i]:
+                out.append((name, i, start, [float(100 * ord(name[0]) + 10 * i + start + k) for k in range(n)]))
+                start += n
+        return out
+
+    data = runs("a", [[3, 3], [3, 3]]) + runs("b", [[2, 2, 2], [2, 2, 2]]) + runs("c", [[3, 3], [4, 2]])
+    data.append(data[0])
+    slabs = spark.createDataFrame(data, "name string, i bigint, j0 bigint, vals array<double>")
+    shapes = ops.collect_shapes(ops.array_shapes(slabs))
+    got = ops.zip_grids(slabs, shapes, ["a", "b", "c"]).collect()
+    assert len(got) == 12
+    for r in got:
+        i, j = divmod(r["row_id"], 6)
+        for g in ("a", "b", "c"):
+            assert r[g] == 100 * ord(g) + 10 * i + j
+    short = ops.zip_grids(slabs, shapes, ["a", "b", "c"], limit=8).collect()
+    assert sorted(r["row_id"] for r in short) == list(range(8))
