@@ -163,5 +163,23 @@ def fit(train: DataFrame, features, preset: Preset, label: str = C.LABEL, n_rows
     return FittedModel(PipelineModel(stages=prep + [trees]), features, n_rows, seconds)
 
 
+def concurrently(tasks: dict, max_workers: int = 4) -> dict:
+    """Run independent fits (or any Spark actions) from several driver threads.
+
+    Each tree level of an MLlib fit is a small job, so one fit leaves most
+    executor slots idle between levels; independent fits submitted from
+    separate threads fill them, as ``CrossValidator(parallelism=...)`` does.
+    ``tasks`` maps a key to a function without arguments; the results come back
+    under the same keys.  The first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tasks) <= 1 or max_workers <= 1:
+        return {k: f() for k, f in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {k: pool.submit(f) for k, f in tasks.items()}
+        return {k: fut.result() for k, fut in futures.items()}
+
+
 def with_prediction(fitted: FittedModel, df: DataFrame) -> DataFrame:
     return fitted.predict(df).withColumn("prediction", F.col("prediction").cast("double"))

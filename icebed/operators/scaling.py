@@ -59,3 +59,16 @@ def unscale(df: DataFrame, stats: dict[str, tuple[float, float]]) -> DataFrame:
         else:
             out.append(F.col(c))
     return df.select(*out)
+
+
+def preprocess_pipeline(cols, output: str = "features", sample_std: bool = True):
+    """Spark ML pipeline: assemble ``cols`` into a vector and standardize it
+    (mean removed, divided by the sample deviation), fitted once and applied to
+    training and test rows alike."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    return Pipeline(stages=[
+        VectorAssembler(inputCols=list(cols), outputCol=f"{output}_raw"),
+        StandardScaler(inputCol=f"{output}_raw", outputCol=output, withMean=True, withStd=sample_std),
+    ])

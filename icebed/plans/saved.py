@@ -126,6 +126,15 @@ def consolidate_prediction_parts(spark: SparkSession, folder: str) -> DataFrame:
         "run", "n_files", "n_stored", "n_rows", (F.col("n_stored") - F.col("n_rows")).alias("n_repeats"))
 
 
+def evaluate_prediction_files(spark: SparkSession, folder: str) -> DataFrame:
+    """RMSE, MAE and R² lines of every ``part-*.csv`` prediction file found
+    under ``folder``, all files together, as a saved run is read back."""
+    rows = M.evaluable(P.read_prediction_parts(spark, folder)).withColumn("run", F.lit(folder))
+    m = M.regression_metrics(rows, by=RUN)
+    return M.report_lines(m, M.CONSOLE_KEYS, ("rmse", "mae", "r2"), digits=3, by=RUN).select(
+        "run", "metric", "value", "line")
+
+
 # Reference SQL (DuckDB) for the deterministic jobs above.
 
 EVALUABLE_SQL = f"SELECT * FROM saved_predictions WHERE {sq.finite('label')} AND {sq.finite('prediction')}"

@@ -107,8 +107,10 @@ def study_model(spark: SparkSession, folder: str, feature_set: str) -> B.FittedM
 
 
 def study_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """Test rows of every feature set with label and prediction, tagged by set."""
+    """Test rows of every feature set with label and prediction, tagged by set;
+    the three models are fitted concurrently."""
     test = study_split(spark, folder).where("split = 'test'")
+    B.concurrently({s: (lambda s=s: study_model(spark, folder, s)) for s in SETS})
     parts = [study_model(spark, folder, s).predict(test).select(
         F.lit(s).alias("feature_set"), C.ROW_ID, C.LABEL, "prediction") for s in SETS]
     out = parts[0]

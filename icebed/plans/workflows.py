@@ -105,8 +105,13 @@ def array_holdout_native(spark: SparkSession, folder: str) -> DataFrame:
     """First-dimension positions, label row 1: drop rows missing a feature or
     label (infinities stay), split about 80/20 by a draw per row, fit the deep
     preset, write held-out predictions and a metrics file."""
+    return array_holdout_native_to(spark, folder, job_folder(spark, "array_holdout_native", folder))
+
+
+def array_holdout_native_to(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """:func:`array_holdout_native` writing its files to ``out``."""
     rows, _ = _first_dim_rows(spark, folder)
-    return holdout_native(spark, rows, job_folder(spark, "array_holdout_native", folder))
+    return holdout_native(spark, rows, out)
 
 
 def holdout_native(spark: SparkSession, rows: DataFrame, out: str) -> DataFrame:
@@ -193,9 +198,12 @@ def learning_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout accuracy of the deep preset on 20 to 100 percent of the array
     training rows, with one metrics file per fraction."""
     out = job_folder(spark, "learning_curve", folder)
+    _flat_row1(spark, folder)
+    results = B.concurrently({f: (lambda f=f: subsample_holdout(spark, folder, f)) for f in FRACTIONS},
+                             max_workers=len(FRACTIONS))
     parts = []
     for f in FRACTIONS:
-        m_rows, n_test, metrics, _ = subsample_holdout(spark, folder, f)
+        m_rows, n_test, metrics, _ = results[f]
         _metrics_file(spark, metrics, f"{out}/output_{int(round(f * 100))}/metrics.txt")
         parts.append(metrics.select(F.lit(f).alias("fraction"), F.lit(m_rows).cast("bigint").alias("n_rows"),
                                     F.col("n").alias("n_test"), "mse", "rmse", "mae", "r2"))

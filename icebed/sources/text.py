@@ -36,3 +36,19 @@ def parse_observations(text: DataFrame) -> DataFrame:
 def write_observations(df: DataFrame, path: str) -> None:
     """Write the typed observation table as Parquet, replacing earlier output."""
     df.write.mode("overwrite").parquet(path)
+
+
+def scan_csv(spark: SparkSession, path: str, numeric_cols, index_col: str | None = None) -> DataFrame:
+    """Any CSV with a header: ``numeric_cols`` become doubles by the cell rule,
+    other columns stay text (casting a text column would turn every cell
+    missing).  ``index_col`` becomes ``row_id``; without one, ids are assigned
+    once and frozen by a reliable checkpoint so later reads see the same ids.
+    """
+    raw = read_observation_csv(spark, path)
+    cols = [parse_number(c).alias(c) if c in set(numeric_cols) else F.col(c) for c in raw.columns if c != index_col]
+    if index_col is not None:
+        return raw.select(F.trim(F.col(index_col)).try_cast("bigint").alias(C.ROW_ID), *cols)
+    from icebed.workspace import checkpoint_root
+
+    checkpoint_root(spark)
+    return raw.select(F.monotonically_increasing_id().alias(C.ROW_ID), *cols).checkpoint()

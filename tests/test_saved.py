@@ -43,3 +43,21 @@ def test_quantiles_within_rank_tolerance(spark, odd):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             tol = max(1, 0.001 * n)
             assert ranks and min(abs(r - target) for r in ranks) <= tol, (run, p, v)
+
+
+def test_prediction_parts_round_trip(spark, odd, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from icebed.columns import FEATURE_SETS
+    from icebed.sources.predictions import read_prediction_parts, write_prediction_parts
+
+    feats = list(FEATURE_SETS["full"])
+    rows = saved.saved_predictions(spark, odd).where(F.col("run") == "array_row1")
+    out = f"{scratch_dir}/parts"
+    write_prediction_parts(rows, out, feats)
+    back = read_prediction_parts(spark, out, ["label", "prediction", *feats]).drop("source_file")
+    assert back.count() == rows.count()
+    assert back.exceptAll(rows.select("label", "prediction", *feats)).count() == 0
+    lines = {r["metric"]: r for r in saved.evaluate_prediction_files(spark, out).collect()}
+    want = {r["metric"]: r for r in saved.evaluate_saved_predictions(spark, odd).where(F.col("run") == "array_row1").collect()}
+    assert {k: v["line"] for k, v in lines.items()} == {k: v["line"] for k, v in want.items()}
