@@ -23,8 +23,9 @@ RUN_KEY = ["name", "i", "j0"]
 
 
 def distinct_runs(slabs: DataFrame) -> DataFrame:
-    """Collapse runs delivered twice (rows equal in name, i and j0 are copies)."""
-    return slabs.dropDuplicates(RUN_KEY)
+    """Collapse runs delivered twice: rows equal in name, i and j0 are exact
+    copies, so a whole-row hash ``distinct`` keeps one of each."""
+    return slabs.select("name", "i", "j0", "vals").distinct()
 
 
 def array_shapes(slabs: DataFrame) -> DataFrame:

@@ -27,13 +27,17 @@ def _all(preds: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, preds, F.lit(True))
 
 
-def distinct_rows(df: DataFrame, key: str = C.ROW_ID) -> DataFrame:
-    """Collapse repeated deliveries: rows equal in ``key`` are copies, keep one.
-
-    One hash shuffle on the key with a map-side partial dedup; the key is
-    unique apart from copies, so no group is large.
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Collapse repeated deliveries of a point.
+
+    Rows that share a row_id are exact copies, so a whole-row ``distinct``
+    gives one row per row_id.  It runs as a hash aggregation with map-side
+    partial dedup: a point delivered many times reaches the shuffle at most
+    once per map task, and no sort is needed (keeping one row per key with
+    ``first`` would force a sort-based aggregate for the text and timestamp
+    columns).
     """
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def with_speed(df: DataFrame, name: str = C.SPEED) -> DataFrame:
