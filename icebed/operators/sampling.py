@@ -198,11 +198,19 @@ def shuffle_subsample(df: DataFrame, fraction: float, seed: int = 42, salt: str
 
 
 def partition_rows(df: DataFrame, n_rows: int | None = None, rows_per_partition: int = 1_000_000,
-                   key: str = C.ROW_ID) -> DataFrame:
-    """Hash-partition by ``key`` into ceil(n / rows_per_partition) partitions and
-    sort each by the key: a layout that depends only on the rows, so seeded
-    estimators give the same model whatever order the rows arrived in."""
+                   key: str = C.ROW_ID, min_rows_per_partition: int = 10_000) -> DataFrame:
+    """Hash-partition by ``key`` and sort each partition by the key: a layout
+    that depends only on the rows, so seeded estimators give the same model
+    whatever order the rows arrived in.
+
+    Partitions hold at most ``rows_per_partition`` rows; below that, the rows
+    are spread over up to ``defaultParallelism`` partitions of at least
+    ``min_rows_per_partition`` rows, so small inputs still use every core
+    without paying for many tiny tasks.
+    """
     if n_rows is None:
         n_rows = df.count()
-    parts = max(1, math.ceil(n_rows / rows_per_partition))
+    by_size = math.ceil(n_rows / rows_per_partition)
+    by_cores = min(df.sparkSession.sparkContext.defaultParallelism, n_rows // max(1, min_rows_per_partition))
+    parts = max(1, by_size, by_cores)
     return df.repartition(parts, key).sortWithinPartitions(key)
