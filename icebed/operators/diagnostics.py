@@ -2,8 +2,10 @@
 
 Each chart (scatter with identity line, residual histograms,
 density overlays, kernel density curves) becomes a grouped aggregation.  Group
-statistics (a few numbers per group) are joined back with an ordinary join; AQE
-broadcasts them once it has measured their size.
+statistics (a few numbers per group) are counted and broadcast back onto the
+rows (:func:`icebed.operators.joins.join_group_stats`), so the rows are never
+shuffled by group and a group holding most of the rows still spreads over
+every input task.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from icebed.operators.joins import join_group_stats
+
 RESIDUAL = "residual"
 
 
@@ -31,7 +35,7 @@ def label_range(df: DataFrame, by=("run",), label: str = "label") -> DataFrame:
 def predicted_vs_actual(df: DataFrame, by=("run",), label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Scatter points with each group's identity-line ends (line_lo, line_hi)."""
     ends = df.groupBy(*by).agg(F.min(label).alias("line_lo"), F.max(label).alias("line_hi"))
-    return df.select(*by, label, prediction).join(ends, list(by))
+    return join_group_stats(df.select(*by, label, prediction), ends, list(by))
 
 
 def _ranges(df: DataFrame, by, value: str) -> DataFrame:
@@ -55,7 +59,8 @@ def histogram(df: DataFrame, bins: int = 50, by=("run",), value: str = RESIDUAL,
     by = list(by)
     st = _ranges(df, by, value).withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
     b = F.least(F.lit(bins), F.lit(1) + F.floor((F.col(value) - F.col("_lo")) / F.col("_w"))).cast("int")
-    counts = df.select(*by, value).join(st, by).groupBy(*by, b.alias("bin")).agg(F.count("*").alias("count"))
+    rows = join_group_stats(df.select(*by, value), st, by)
+    counts = rows.groupBy(*by, b.alias("bin")).agg(F.count("*").alias("count"))
     grid = st.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
     out = grid.join(counts, by + ["bin"], "left").select(
         *by,
@@ -95,7 +100,7 @@ def kde(df: DataFrame, grid: int = 200, cut: float = 3.0, by=("run",), value: st
     by = list(by)
     st = _kde_stats(df, by, value, cut)
     pts = F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("point")
-    expanded = df.select(*by, value).join(st.select(*by, "_a", "_b", "_h", "_n"), by).select(
+    expanded = join_group_stats(df.select(*by, value), st.select(*by, "_a", "_b", "_h", "_n"), by).select(
         *by, value, "_a", "_b", "_h", "_n", pts
     )
     x = F.col("_a") + F.col("point") * (F.col("_b") - F.col("_a")) / F.lit(grid - 1)
