@@ -1,5 +1,6 @@
-"""End-to-end training workflows, each a chain of the operators: build a training table, sample and split it, fit a preset, score the
-held-out rows, report metrics and write prediction files."""
+"""End-to-end training workflows, each a chain of the operators: build a
+training table, sample and split it, fit a preset, score the held-out rows,
+report metrics and write prediction files."""
 
 from __future__ import annotations
 
