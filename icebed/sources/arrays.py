@@ -13,18 +13,15 @@ untested here because h5py is not available).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SLAB_SCHEMA = "name string, i bigint, j0 bigint, vals array<double>"
 
 
 def _open(kind: str, path: str, name: str):
     if kind == "npy":
-        import numpy as np
-
         return np.load(path, mmap_mode="r")
     if kind == "h5":
         import h5py
@@ -37,29 +34,53 @@ def array_shape(kind: str, path: str, name: str) -> tuple[int, ...]:
     return tuple(int(x) for x in _open(kind, path, name).shape)
 
 
-def plan_runs(shapes: dict[str, tuple[int, int]], run_cells: int) -> list[tuple[str, int, int, int]]:
-    """(name, i, j0, length) of every run; one entry per ``run_cells`` cells."""
-    runs = []
+def plan_runs(spark: SparkSession, shapes: dict[str, tuple[int, int]], run_cells: int,
+              runs_per_task: int) -> DataFrame:
+    """(name, i, j0, n) of every run, ``run_cells`` cells of one array row each.
+
+    The run list grows with the arrays, so Spark generates it: one range of row
+    numbers per array, split so that a task holds about ``runs_per_task`` runs.
+    """
+    plans = []
     for name, (rows, cols) in shapes.items():
-        for i in range(rows):
-            for j0 in range(0, cols, run_cells):
-                runs.append((name, i, j0, min(run_cells, cols - j0)))
-    return runs
+        per_row = max(1, -(-cols // run_cells))
+        rows_per_task = max(1, runs_per_task // per_row)
+        ids = spark.range(0, rows, numPartitions=max(1, -(-rows // rows_per_task)))
+        j0 = F.explode(F.sequence(F.lit(0), F.lit(max(0, cols - 1)), F.lit(run_cells))).alias("j0")
+        runs = ids.select(F.lit(name).alias("name"), F.col("id").alias("i"), j0).where(F.lit(cols > 0))
+        plans.append(runs.select("name", "i", F.col("j0").cast("bigint").alias("j0"),
+                                 F.least(F.lit(run_cells), F.lit(cols) - F.col("j0")).cast("bigint").alias("n")))
+    if not plans:
+        return spark.createDataFrame([], "name string, i bigint, j0 bigint, n bigint")
+    out = plans[0]
+    for p in plans[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def _read_runs(files: dict[str, tuple[str, str]]):
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches):
+        import pyarrow as pa
+
         handles = {}
         for b in batches:
             vals = []
-            for name, i, j0, n in zip(b["name"], b["i"], b["j0"], b["n"]):
+            cols = (b.column(c).to_pylist() for c in ("name", "i", "j0", "n"))
+            for name, i, j0, n in zip(*cols):
                 if name not in handles:
                     kind, path = files[name]
                     handles[name] = _open(kind, path, name)
                 arr = handles[name]
-                row = arr[int(i), int(j0): int(j0) + int(n)] if len(arr.shape) == 2 else arr[int(j0): int(j0) + int(n)]
-                vals.append([float(x) for x in row])
-            yield pd.DataFrame({"name": b["name"], "i": b["i"], "j0": b["j0"], "vals": vals})
+                row = arr[i, j0: j0 + n] if len(arr.shape) == 2 else arr[j0: j0 + n]
+                vals.append(np.asarray(row, dtype=np.float64))
+            # Lists built from NumPy buffers keep NaN cells as NaN, not null.
+            offsets = np.zeros(len(vals) + 1, dtype=np.int32)
+            np.cumsum([len(v) for v in vals], out=offsets[1:])
+            flat = np.concatenate(vals) if vals else np.empty(0, dtype=np.float64)
+            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
+            keys = [b.column("name"), b.column("i").cast(pa.int64()), b.column("j0").cast(pa.int64())]
+            yield pa.RecordBatch.from_arrays([*keys, lists],
+                                             names=["name", "i", "j0", "vals"])
     return read
 
 
@@ -68,8 +89,8 @@ def scan_arrays(spark: SparkSession, files: dict[str, tuple[str, str]], run_cell
     """Slab table ``(name, i, j0, vals)`` of the named 2-D arrays.
 
     ``files`` maps an array name to ``(kind, path)``.  A 1-D array is read as a
-    single row.  The run list (one small row per run) is the only thing built on
-    the driver.
+    single row.  The driver reads only the files' headers; the run list is
+    generated by Spark (:func:`plan_runs`).
     """
     shapes = {}
     for name, (kind, path) in files.items():
@@ -79,13 +100,10 @@ def scan_arrays(spark: SparkSession, files: dict[str, tuple[str, str]], run_cell
         if len(shape) != 2:
             raise ValueError(f"array {name} has {len(shape)} dimensions, expected 2")
         shapes[name] = shape
-    runs = plan_runs(shapes, run_cells)
     # Ship this module's reader with the task, so executors need no install.
     import sys
 
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    n_tasks = max(1, -(-len(runs) // runs_per_task))
-    plan = spark.createDataFrame(runs, "name string, i bigint, j0 bigint, n bigint").repartition(n_tasks)
-    return plan.mapInPandas(_read_runs(files), SLAB_SCHEMA)
+    return plan_runs(spark, shapes, run_cells, runs_per_task).mapInArrow(_read_runs(files), SLAB_SCHEMA)
