@@ -14,7 +14,6 @@ from icebed.operators import diagnostics as D
 from icebed.operators import metrics as M
 from icebed.operators import sampling as S
 from icebed.operators import scaling
-
 from icebed.sources import text
 from icebed.sources.tables import surface_csv, table_path
 from icebed.workspace import fingerprint, job_folder
