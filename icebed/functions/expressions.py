@@ -80,19 +80,28 @@ def parse_number(c: str | Column) -> Column:
     )
 
 
+def _exact_decimal(x: Column) -> Column:
+    """The double as DECIMAL(38, 12), or null beyond 10^26, where that type ends."""
+    return x.try_cast("decimal(38,12)")
+
+
 def round_half_away(c: str | Column, digits: int) -> Column:
     """Round half away from zero to ``digits`` decimals, on the decimal value.
 
-    Going through DECIMAL(38, 18) rounds the exact decimal expansion of the
-    double, the way a printed report does, instead of the binary value.
+    Going through DECIMAL(38, 12) rounds the exact decimal expansion of the
+    double, the way a printed report does, instead of the binary value.  Beyond
+    10^26 a double has no fractional digits left, so it is returned as it is.
     """
     x = col(c)
-    return F.when(is_finite(x), F.round(x.cast("decimal(38,12)"), digits).cast("double"))
+    exact = F.round(_exact_decimal(x), digits).cast("double")
+    return F.when(is_finite(x), F.coalesce(exact, x))
 
 
 def format_fixed(c: str | Column, digits: int) -> Column:
     """Print a double with exactly ``digits`` decimals, half away from zero,
-    no thousands separators; null and non-finite values print as 'nan'."""
+    no thousands separators; null and non-finite values print as 'nan'.
+    Values beyond 10^26 (whole numbers as doubles) print by ``format_string``."""
     x = col(c)
-    rounded = F.round(x.cast("decimal(38,12)"), digits).cast(f"decimal(38,{digits})")
-    return F.when(is_finite(x), rounded.cast("string")).otherwise(F.lit("nan"))
+    rounded = F.round(_exact_decimal(x), digits).cast(f"decimal(38,{digits})").cast("string")
+    wide = F.format_string(f"%.{int(digits)}f", x)
+    return F.when(is_finite(x), F.coalesce(rounded, wide)).otherwise(F.lit("nan"))
