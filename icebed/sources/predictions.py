@@ -7,12 +7,14 @@ back unchanged; null cells are written empty and read back as null.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from icebed import columns as C
-from icebed.workspace import list_files, move_single_part, write_text_file
+from icebed.workspace import list_files, remove_tree, write_text_file
 
 PART_GLOB = "part-*.csv"
 
@@ -45,21 +47,63 @@ def write_prediction_parts(df: DataFrame, folder: str, features, by: str | None
 def export_single_csv(spark: SparkSession, df: DataFrame, folder: str, by: str, columns) -> dict[str, str]:
     """One CSV file with a header per value of ``by``: ``<folder>/<value>.csv``.
 
-    All rows of a group go to one task (a single file has a single writer), and
-    different groups are written in parallel by one job.
+    Every task encodes the rows it already holds into header-less part files,
+    one per group, with no shuffle, so a group of any size is encoded by as
+    many tasks as hold its rows.  One small task per group then copies the
+    group's parts, byte for byte after the header line, into the single file;
+    that copy is the only serial step, since a single file has a single writer.
     """
     staging = f"{folder}/_staging"
-    (df.select(by, *columns).repartition(by).write.mode("overwrite").partitionBy(by)
-       .option("header", True).csv(staging))
-    files = {}
+    df.select(by, *columns).write.mode("overwrite").partitionBy(by).option("header", False).csv(staging)
+    groups = []
     for sub in list_dirs(spark, staging):
         if not sub.startswith(f"{by}="):
             continue
-        value = sub[len(by) + 1:]
-        target = f"{folder}/{value}.csv"
-        move_single_part(spark, f"{staging}/{sub}", target, ".csv")
-        files[value] = target
-    return files
+        value = unquote(sub[len(by) + 1:])
+        parts = [f"{staging}/{sub}/{n}" for n in list_files(spark, f"{staging}/{sub}", ".csv") if n.startswith("part-")]
+        groups.append((value, f"{folder}/{sub[len(by) + 1:]}.csv", parts))
+    if groups:
+        header = ",".join(columns) + "\n"
+        plan = spark.createDataFrame(groups, "value string, target string, parts array<string>")
+        plan.repartition(len(groups)).mapInPandas(
+            lambda batches: _join_parts(batches, header), "value string, bytes bigint").collect()
+    remove_tree(spark, staging)
+    return {value: target for value, target, _ in groups}
+
+
+def _join_parts(batches, header: str):
+    """Write each target file: the header, then its part files in order.  An
+    attempt writes a file of its own and moves it into place when complete,
+    so a retried or speculative attempt never leaves a partial file."""
+    import pandas as pd
+    from pyarrow import fs as pafs
+    from pyspark import TaskContext
+
+    ctx = TaskContext.get()
+    tag = f"{ctx.partitionId()}-{ctx.attemptNumber()}" if ctx else "0-0"
+    for batch in batches:
+        sizes = []
+        for target, parts in zip(batch["target"], batch["parts"]):
+            fs, path = pafs.FileSystem.from_uri(_uri(target))
+            tmp = f"{path}.attempt-{tag}"
+            written = 0
+            with fs.open_output_stream(tmp) as out:
+                out.write(header.encode("utf-8"))
+                for part in parts:
+                    with fs.open_input_stream(pafs.FileSystem.from_uri(_uri(part))[1]) as src:
+                        while chunk := src.read(16 << 20):
+                            out.write(chunk)
+                            written += len(chunk)
+            fs.move(tmp, path)
+            sizes.append(written)
+        yield pd.DataFrame({"value": batch["value"], "bytes": sizes})
+
+
+def _uri(path: str) -> str:
+    """A path in the form Arrow's file systems accept (``file:/x`` names a local path)."""
+    if path.startswith("file:") and not path.startswith("file://"):
+        return "file://" + path[len("file:"):]
+    return path
 
 
 def list_dirs(spark: SparkSession, folder: str) -> list[str]:
@@ -77,7 +121,8 @@ def count_csv_rows(spark: SparkSession, files: dict[str, str]) -> DataFrame:
         return spark.createDataFrame([], "run string, n_rows bigint")
     names = spark.createDataFrame([(k, v.rsplit("/", 1)[-1]) for k, v in files.items()], "run string, file string")
     schema = "label double, prediction double"
-    base = F.regexp_extract(F.input_file_name(), "([^/]+)$", 1)
+    # input_file_name() is a URI: decode its percent escapes ('+' stays literal).
+    base = F.url_decode(F.replace(F.regexp_extract(F.input_file_name(), "([^/]+)$", 1), F.lit("+"), F.lit("%2B")))
     counts = (spark.read.option("header", True).schema(schema).csv(list(files.values()))
               .groupBy(base.alias("file")).agg(F.count("*").alias("n_rows")))
     return names.join(counts, "file").select("run", "n_rows")

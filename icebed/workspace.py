@@ -81,19 +81,11 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     )
 
 
-def move_single_part(spark: SparkSession, folder: str, target: str, suffix: str) -> None:
-    """Move the only data file of a one-part Spark output folder to ``target``
-    and remove the folder, which this job created itself."""
-    fs, src_dir, jvm = _fs_and_path(spark, folder)
-    parts = [n for n in list_files(spark, folder, suffix) if n.startswith("part-")]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one part file in {folder}, found {len(parts)}")
-    dst = jvm.org.apache.hadoop.fs.Path(target)
-    if fs.exists(dst):
-        fs.delete(dst, False)
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(f"{folder}/{parts[0]}"), dst):
-        raise RuntimeError(f"could not move {parts[0]} to {target}")
-    fs.delete(src_dir, True)
+def remove_tree(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that the calling job created in this run."""
+    fs, p, _ = _fs_and_path(spark, folder)
+    if fs.exists(p):
+        fs.delete(p, True)
 
 
 def fingerprint(spark: SparkSession, path: str) -> tuple:
