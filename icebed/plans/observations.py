@@ -100,11 +100,22 @@ def cleaning_rule_counts(spark: SparkSession, folder: str) -> DataFrame:
 def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The n distinct points with the smallest row_id, nothing cleaned.
 
-    The n smallest distinct ids come from a top-n over the partially
-    deduplicated id column; only those points are then read in full.
+    The ids are found in rounds, with no shuffle of the id column: a round
+    takes the k smallest ids above the last one found (k = ids still
+    wanted) as a bounded top-k, where every task keeps at most k ids.  The
+    distinct ids among those k are the smallest ones left, and there is at
+    least one, so repeated ids cost extra rounds (at most n) but never a
+    wrong or missing id.  Only the chosen points are then read in full.
     """
     pts = surface_points(spark, folder).select(*C.OBSERVATION)
-    first = [r[0] for r in pts.select(C.ROW_ID).distinct().orderBy(C.ROW_ID).limit(n).collect()]
+    ids = pts.select(C.ROW_ID).where(F.col(C.ROW_ID).isNotNull())
+    first: list[int] = []
+    while len(first) < n:
+        rest = ids.where(F.col(C.ROW_ID) > first[-1]) if first else ids
+        found = sorted({r[0] for r in rest.orderBy(C.ROW_ID).limit(n - len(first)).collect()})
+        if not found:
+            break
+        first.extend(found)
     return cleaning.distinct_rows(pts.where(F.col(C.ROW_ID).isin(first))).orderBy(C.ROW_ID)
 
 
