@@ -32,8 +32,8 @@ from icebed.workspace import checkpoint_root
 
 #: Words with weights of their own and their classes; classes of all other words; state size.
 FREQUENT, CLASSES, ENDINGS, STATE = 2048, 64, 64, 32
-#: Words whose counts are sent to the tasks (16 MB); the counts of others are joined.
-SENT_WORDS = 1_000_000
+#: Words whose counts are sent to the tasks (4 MB); the counts of others are joined.
+SENT_WORDS = 200_000
 #: Documents that the network learns from, passes over them, and learning rate.
 SAMPLE_DOCUMENTS, PASSES, RATE = 1500, 3, 0.01
 #: Steps between truncations, and documents that are walked side by side.
@@ -92,7 +92,7 @@ def count_words(texts: DataFrame, text: str) -> DataFrame:
 
 
 def gather_counts(words: DataFrame) -> Counts:
-    top = words.orderBy(F.desc("n"), "code").limit(SENT_WORDS).toPandas()
+    top = words.orderBy(F.desc("n"), "code").limit(SENT_WORDS).toArrow().to_pandas()
     if top.empty:
         top.loc[0] = [int(END), 0, 0]
     codes, n = top["code"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)

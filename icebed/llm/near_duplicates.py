@@ -29,9 +29,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from icebed.llm.components import components
+from icebed.llm.scratch import Scratch
 from icebed.llm.words import WordHasher, blank_separated, chunks, mix, runs
+from icebed.operators.joins import join_group_stats
 from icebed.sources.tables import read_table
-from icebed.workspace import checkpoint_root
 
 #: Cells of the table that tells rare from frequent shingles (4 MB, sent to every task).
 RARITY_CELLS = 1 << 20
@@ -94,28 +95,27 @@ def rarity(documents: DataFrame, text: str, words: int) -> np.ndarray:
 
 
 def sketches(documents: DataFrame, doc: str, text: str, words: int, threshold: int, cells: np.ndarray) -> DataFrame:
-    """(doc, n, digest of the set, uniform sketch, retained values in order) of every document."""
+    """(doc, n, digest of the set, retained values in order) of every document."""
     sent = documents.sparkSession.sparkContext.broadcast(cells)
 
     def sketch(batches):
         hasher, cells = WordHasher(blank_separated()), sent.value
         for batch in batches:
-            sizes, digests, low, kept = [], [], [], []
+            sizes, digests, kept = [], [], []
             for one in shingle_sets(batch.column(1), words, hasher):
                 n = len(one)
                 sizes.append(n)
                 digests.append(mix(one).sum(dtype=np.uint64))
-                low.append(one[:SKETCH])
                 k = n - -(-threshold * n // 100) + 1 if n else 0
                 order = np.lexsort((one, cells[one % RARITY_CELLS]))[:k] if n else []
                 kept.append(one[order])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(digests, np.uint64).view(np.int64)),
-                 _lists(low), _lists(kept)], names=["doc", "n", "digest", "low", "kept"])
+                 _lists(kept)], names=["doc", "n", "digest", "kept"])
 
     kind = documents.schema[doc].dataType.simpleString()
     return documents.select(doc, text).mapInArrow(
-        sketch, f"doc {kind}, n long, digest long, low array<long>, kept array<long>")
+        sketch, f"doc {kind}, n long, digest long, kept array<long>")
 
 
 def _close(threshold: int):
@@ -125,22 +125,31 @@ def _close(threshold: int):
     return (100 * F.least(n, m) >= threshold * F.greatest(n, m)) & (100 * rest >= threshold * (n + m - rest))
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, documents: DataFrame, doc: str, text: str,
-                  words: int, threshold: int) -> DataFrame:
+def similar_pairs(pairs: DataFrame, documents: DataFrame, doc: str, text: str, words: int, threshold: int) -> DataFrame:
     """Those of ``pairs`` (x, y) whose full shingle sets reach the threshold."""
-    low = sets.select("doc", "n", "low")
-    x, y = (low.select(*[F.col(c).alias(f"{c}_{s}") for c in low.columns]) for s in "xy")
-    both = pairs.join(x, F.col("x") == F.col("doc_x")).join(y, F.col("y") == F.col("doc_y"))
-    union = F.slice(F.array_sort(F.array_union("low_x", "low_y")), 1, SKETCH)
-    shared = F.size(F.array_intersect(union, F.array_intersect("low_x", "low_y")))
-    likely = (both.where(shared >= (threshold / 100 - SLACK) * F.size(union)).select("x", "y").checkpoint())
-    wanted = likely.select(F.explode(F.array("x", "y")).alias("__id")).distinct()
-
-    def full(batches):
-        hasher = WordHasher(blank_separated())
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), _lists(list(shingle_sets(batch.column(1), words, hasher)))], names=["doc", "full"])
+    kind = documents.schema[doc].dataType.simpleString()
+
+    def values(pairs: DataFrame, most: int | None) -> DataFrame:
+        """(doc, values): the smallest ``most`` or all shingles of the documents in ``pairs``."""
+
+        def split(batches):
+            hasher = WordHasher(blank_separated())
+            for batch in batches:
+                found = [one[:most] for one in shingle_sets(batch.column(1), words, hasher)]
+                yield pa.RecordBatch.from_arrays([batch.column(0), _lists(found)], names=["doc", "values"])
+
+        wanted = pairs.select(F.explode(F.array("x", "y")).alias(doc)).distinct()
+        texts = join_group_stats(documents.select(doc, text), wanted, doc, "left_semi")
+        return texts.select(doc, text).mapInArrow(split, f"doc {kind}, values array<long>")
+
+    def sides(pairs: DataFrame, found: DataFrame) -> DataFrame:
+        a, b = (found.select(F.col("doc").alias(s), F.col("values").alias(f"of_{s}")) for s in "xy")
+        return pairs.join(a, "x").join(b, "y").select("x", "y", "of_x", "of_y")
+
+    low = sides(pairs, values(pairs, SKETCH))
+    union = F.slice(F.array_sort(F.array_union("of_x", "of_y")), 1, SKETCH)
+    shared = F.size(F.array_intersect(union, F.array_intersect("of_x", "of_y")))
+    likely = low.where(shared >= (threshold / 100 - SLACK) * F.size(union)).select("x", "y").checkpoint()
 
     def compare(batches):
         for batch in batches:
@@ -152,12 +161,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, documents: DataFrame, doc:
                 good.append(100 * same >= threshold * (len(p) + len(q) - same))
             yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
 
-    kind = documents.schema[doc].dataType.simpleString()
-    texts = documents.select(doc, text).join(wanted, F.col(doc) == F.col("__id"), "left_semi")
-    values = texts.mapInArrow(full, f"doc {kind}, full array<long>").checkpoint()
-    a, b = (values.select(F.col("doc").alias(s), F.col("full").alias(f"full_{s}")) for s in "xy")
-    return (likely.join(a, "x").join(b, "y").select("x", "y", "full_x", "full_y")
-            .mapInArrow(compare, f"x {kind}, y {kind}"))
+    return sides(likely, values(likely, None)).mapInArrow(compare, f"x {kind}, y {kind}").checkpoint()
 
 
 def near_duplicates(documents: DataFrame, doc: str = "doc_id", text: str = "text", words: int = 5,
@@ -165,33 +169,37 @@ def near_duplicates(documents: DataFrame, doc: str = "doc_id", text: str = "text
     """(doc, n, component) of every document: its set size and the smallest linked id.
 
     ``threshold`` is a similarity in hundredths."""
-    checkpoint_root(documents.sparkSession)
-    sets = sketches(documents, doc, text, words, threshold, rarity(documents, text, words)).checkpoint()
-    first = (sets.where("n > 0").groupBy("n", "digest").agg(F.min("doc").alias("doc"), F.count("*").alias("copies"))
-             .checkpoint())
-    members = sets.join(first.select("doc"), "doc", "left_semi")
-    values = members.select("doc", "n", F.posexplode("kept").alias("place", "value"))
-    hubs = (values.groupBy("value").agg(F.min(F.struct("doc", "n", "place")).alias("hub"), F.count("*").alias("__members"))
-            .where("__members > 1").select("value", "hub.*"))
-    shared = values.join(hubs.select("value", F.struct("doc", "n", "place").alias("hub")), "value").checkpoint()
-    star = (shared.select(F.col("hub").alias("a"), F.struct("doc", "n", "place").alias("b")).where("a.doc != b.doc")
-            .where(_close(threshold)).select(F.col("a.doc").alias("x"), F.col("b.doc").alias("y")).distinct())
-    links = similar_pairs(star, sets, documents, doc, text, words, threshold).checkpoint()
+    scratch = Scratch(documents.sparkSession)
+    sets = scratch.keep("sets", sketches(documents, doc, text, words, threshold, rarity(documents, text, words)))
+    sizes = sets.select("doc", "n", "digest").checkpoint()
+    first = sizes.where("n > 0").groupBy("n", "digest").agg(F.min("doc").alias("doc")).checkpoint()
+    copies = (sizes.join(first.withColumnRenamed("doc", "__first"), ["n", "digest"]).where("doc != __first").select("doc"))
+    members = join_group_stats(sets.where("n > 0").select("doc", "n", "kept"), copies, "doc", "left_anti")
+    lists = (members.select(F.explode("kept").alias("value")).groupBy("value").agg(F.count("*").alias("members"))
+             .where("members > 1"))
+    shared = scratch.keep("shared", members.select("doc", "n", F.posexplode("kept").alias("place", "value")).join(lists, "value"))
+    scratch.remove("sets")
+    hubs = shared.groupBy("value").agg(F.min(F.struct("doc", "n", "place")).alias("a"))
+    star = (shared.join(hubs, "value").select("a", F.struct("doc", "n", "place").alias("b")).where("a.doc != b.doc")
+            .where(_close(threshold)).select(F.col("a.doc").alias("x"), F.col("b.doc").alias("y")).distinct().checkpoint())
+    links = similar_pairs(star, documents, doc, text, words, threshold)
     found = components(links, "x", "y").checkpoint()
-    # Lists whose members are not yet all together: pair those of different components.
-    placed = (shared.drop("hub").join(found.withColumnRenamed("node", "doc"), "doc", "left")
+    # Lists of three or more that are not yet all together: pair members of different components.
+    placed = (shared.where("members > 2").drop("members").join(found.withColumnRenamed("node", "doc"), "doc", "left")
               .withColumn("component", F.coalesce("component", "doc")))
     mixed = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_lists = placed.join(mixed.select("value"), "value", "left_semi").checkpoint()
+    open_lists = scratch.keep("open", placed.join(mixed.select("value"), "value", "left_semi"))
     rest = (open_lists.alias("a").join(open_lists.alias("b"), (F.col("a.value") == F.col("b.value"))
                                        & (F.col("a.component") < F.col("b.component")) & _close(threshold))
-            .select(F.col("a.doc").alias("x"), F.col("b.doc").alias("y")).distinct().join(star, ["x", "y"], "left_anti"))
-    more = similar_pairs(rest, sets, documents, doc, text, words, threshold).checkpoint()
+            .select(F.least("a.doc", "b.doc").alias("x"), F.greatest("a.doc", "b.doc").alias("y")).distinct()
+            .join(star, ["x", "y"], "left_anti").checkpoint())
+    scratch.remove("shared", "open")
+    more = similar_pairs(rest, documents, doc, text, words, threshold)
     if not more.isEmpty():
         found = components(links.unionByName(more), "x", "y").checkpoint()
     merged = (first.join(found.withColumnRenamed("node", "doc"), "doc", "left")
               .select("n", "digest", F.coalesce("component", "doc").alias("component")))
-    return (sets.select("doc", "n", "digest").join(merged, ["n", "digest"], "left")
+    return (sizes.join(merged, ["n", "digest"], "left")
             .select("doc", "n", F.coalesce("component", "doc").alias("component")))
 
 

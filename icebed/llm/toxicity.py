@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from icebed.llm.words import alphanumeric
+from icebed.operators.joins import join_group_stats
 from icebed.sources.tables import read_table
 from icebed.workspace import checkpoint_root
 
@@ -33,6 +34,8 @@ from icebed.workspace import checkpoint_root
 MODEL_TERMS = 20_000
 #: Least log-likelihood ratio (chi-square, one degree) for a term to enter the model.
 LEAST_EVIDENCE = 20.0
+#: Labelled texts that the model learns from; of more, an even draw by hash of the id.
+TRAINING_TEXTS = 500_000
 #: Weight of the prior, in terms.
 PRIOR_TERMS = 1000.0
 #: Score of every word outside the model.
@@ -98,34 +101,38 @@ class TermScores(dict):
 
 
 def term_counts(rows: DataFrame, text: str, label: str) -> DataFrame:
-    """(term, toxic, clean): in how many texts with each label the term occurs."""
+    """(term, toxic, clean): in how many texts with each label the term occurs.  The term ""
+    stands for all terms together; terms of clean texts only are left out."""
     table = _splitter()
 
     def count(batches):
         for batch in batches:
             found: dict[str, list[int]] = {}
             for value, mark in zip(batch[text], batch[label], strict=True):
-                for term in {t for w in set((value or "").encode().translate(table).split()) for t in terms(w)}:
+                seen = {t for w in set((value or "").encode().translate(table).split()) for t in terms(w)}
+                for term in seen:
                     found.setdefault(term, [0, 0])[int(mark)] += 1
+                found.setdefault("", [0, 0])[int(mark)] += len(seen)
             yield pd.DataFrame({"term": list(found),
                                 "toxic": [x[1] for x in found.values()], "clean": [x[0] for x in found.values()]})
 
     return (rows.select(text, label).mapInPandas(count, "term string, toxic long, clean long")
-            .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+            .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic > 0"))
 
 
 def fit_terms(counts: DataFrame) -> tuple[dict[str, float], float]:
     """The model's terms with their log-odds, and the decay of segment scores in clean texts."""
-    n1, n0 = counts.agg(F.sum("toxic"), F.sum("clean")).first()
-    if not n1 or not n0:
+    whole = counts.where("term = ''").first()
+    if whole is None or not whole.clean:
         return {}, 1.0
+    n1, n0 = whole.toxic, whole.clean
     prior = PRIOR_TERMS * (F.col("toxic") + F.col("clean")) / (n1 + n0)
     y1, y0 = F.col("toxic") + prior, F.col("clean") + prior
     odds = F.log(y1 / (n1 + PRIOR_TERMS - y1)) - F.log(y0 / (n0 + PRIOR_TERMS - y0))
     expected = (F.col("toxic") + F.col("clean")) * (n1 / (n1 + n0))
     part = lambda seen, due: F.when(seen > 0, seen * F.log(seen / due)).otherwise(0.0)
     ratio = 2 * (part(F.col("toxic"), expected) + part(F.col("clean"), F.col("toxic") + F.col("clean") - expected))
-    kept = (counts.select("term", "clean", odds.alias("odds"), ratio.alias("ratio"))
+    kept = (counts.where("term != ''").select("term", "clean", odds.alias("odds"), ratio.alias("ratio"))
             .where((F.col("odds") > 0) & (F.col("ratio") >= LEAST_EVIDENCE))
             .orderBy(F.desc("ratio"), "term").limit(MODEL_TERMS).toPandas())
     share = (kept["clean"].to_numpy() + 0.5) / n0
@@ -181,8 +188,11 @@ def toxicity(documents: DataFrame, labelled: DataFrame, doc: str = "doc_id", tex
     spark = documents.sparkSession
     checkpoint_root(spark)
     known = labelled.where(F.col(label).isin(0, 1)).groupBy(doc).agg(F.max(label).alias("__label"))
-    texts = documents.select(doc, text).join(known, doc)
-    once = texts.groupBy(F.xxhash64(text), F.md5(text)).agg(F.first(text).alias("text"), F.max("__label").alias("label"))
+    share = min(1.0, TRAINING_TEXTS / max(1, known.count()))
+    drawn = known.where(F.pmod(F.xxhash64(doc), F.lit(1 << 30)) < share * (1 << 30))
+    texts = join_group_stats(documents.select(doc, text), drawn, doc)
+    first = (texts.groupBy(F.md5(text).alias("digest")).agg(F.min(F.struct(doc, "__label")).alias("one")).select("one.*"))
+    once = join_group_stats(documents.select(doc, text), first, doc).withColumnsRenamed({text: "text", "__label": "label"})
     model, decay = fit_terms(term_counts(once, "text", "label").checkpoint())
     scanned = segments(documents, model, [doc], text).checkpoint()
     best = F.coalesce(F.array_max("segments.score"), F.lit(0.0))
