@@ -27,7 +27,7 @@ from icebed.sources.tables import read_table
 
 LENGTH, GRAM = 100, 32
 #: Stretches sorted together; the number of shards follows the table.
-SHARD_STRETCHES = 50_000
+SHARD_STRETCHES = 10_000
 _BASE = 0x9E3779B97F4A7C15
 
 
