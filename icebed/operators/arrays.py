@@ -30,10 +30,11 @@ def distinct_runs(slabs: DataFrame) -> DataFrame:
 
 def array_shapes(slabs: DataFrame) -> DataFrame:
     """(name, ndim, n_rows, n_cols, n_cells, n_runs) of every stored array."""
-    runs = distinct_runs(slabs)
+    # Runs equal in name, i and j0 are copies, so their sizes say enough and no cell is shuffled.
+    runs = slabs.select("name", "i", "j0", F.size("vals").alias("size")).distinct()
     agg = runs.groupBy("name").agg(
         (F.max("i") + 1).alias("n_rows"),
-        F.max(F.col("j0") + F.size("vals")).cast("bigint").alias("n_cols"),
+        F.max(F.col("j0") + F.col("size")).cast("bigint").alias("n_cols"),
         F.count("*").alias("n_runs"),
     )
     return agg.select(

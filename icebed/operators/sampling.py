@@ -197,6 +197,10 @@ def shuffle_subsample(df: DataFrame, fraction: float, seed: int = 42, salt: str
     return rank_by_key(chosen, m, out).drop(KEY)
 
 
+#: Partitions over which small training tables are spread.
+SPREAD = 64
+
+
 def partition_rows(df: DataFrame, n_rows: int | None = None, rows_per_partition: int = 1_000_000,
                    key: str = C.ROW_ID, min_rows_per_partition: int = 10_000) -> DataFrame:
     """Hash-partition by ``key`` and sort each partition by the key: a layout
@@ -204,13 +208,12 @@ def partition_rows(df: DataFrame, n_rows: int | None = None, rows_per_partition:
     whatever order the rows arrived in.
 
     Partitions hold at most ``rows_per_partition`` rows; below that, the rows
-    are spread over up to ``defaultParallelism`` partitions of at least
-    ``min_rows_per_partition`` rows, so small inputs still use every core
-    without paying for many tiny tasks.
+    are spread over up to ``SPREAD`` partitions of at least
+    ``min_rows_per_partition`` rows, so small inputs use several cores without
+    paying for many tiny tasks.  The cluster's size plays no part.
     """
     if n_rows is None:
         n_rows = df.count()
     by_size = math.ceil(n_rows / rows_per_partition)
-    by_cores = min(df.sparkSession.sparkContext.defaultParallelism, n_rows // max(1, min_rows_per_partition))
-    parts = max(1, by_size, by_cores)
+    parts = max(1, by_size, min(SPREAD, n_rows // max(1, min_rows_per_partition)))
     return df.repartition(parts, key).sortWithinPartitions(key)

@@ -33,7 +33,8 @@ def array_shapes(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_track(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the track matrix can supply label rows 1 and 2, and why not."""
-    return A.validate_track(spark, shapes_of(spark, folder), rows=(1, 2))
+    track = array_slabs(spark, folder).where(F.col("name") == C.TRACK)
+    return A.validate_track(spark, A.collect_shapes(A.array_shapes(track)), rows=(1, 2))
 
 
 def common_length(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,11 +96,19 @@ def require_integrity(slabs: DataFrame, names) -> None:
         raise SlabIntegrityError("arrays do not tile their rectangles: " + ", ".join(r["name"] for r in bad))
 
 
-def training_table(slabs: DataFrame, shapes: dict[str, A.Shape], rule: str = "flat", row: int = 2,
+def require_arrays(slabs: DataFrame, row: int) -> None:
+    """Stop unless the track can supply label ``row``, checked before any grid is read,
+    and all arrays of a training table are whole."""
+    A.require_track(A.collect_shapes(A.array_shapes(slabs.where(F.col("name") == C.TRACK))), row)
+    require_integrity(slabs, [*C.GRIDS, C.TRACK])
+
+
+def training_table(slabs: DataFrame, shapes: dict[str, A.Shape] | None = None, rule: str = "flat", row: int = 2,
                    features=tuple(FEATURES)) -> DataFrame:
     """Clean labelled table from arrays: positional pairing, derived speed, and
     only positions whose features and label are all finite."""
-    A.require_track(shapes, row)
+    require_arrays(slabs, row)
+    shapes = shapes or A.collect_shapes(A.array_shapes(slabs))
     paired = A.align_labels(slabs, shapes, rule=rule, row=row).withColumn(C.SPEED, speed())
     return keep_finite(paired, list(features) + [C.LABEL]).select(C.ROW_ID, *FEATURES, C.LABEL)
 
@@ -108,11 +117,8 @@ def training_table_from_arrays(spark: SparkSession, folder: str) -> DataFrame:
     """The clean array training table (flat rule, label row 2), validated first
     and written to the job folder; returns the written table."""
     slabs = array_slabs(spark, folder)
-    shapes = shapes_of(spark, folder)
-    A.require_track(shapes, 2)
-    require_integrity(slabs, list(C.GRIDS) + [C.TRACK])
     out = f"{job_folder(spark, 'training_table_from_arrays', folder)}/table"
-    training_table(slabs, shapes, "flat", 2).write.mode("overwrite").parquet(out)
+    training_table(slabs, rule="flat", row=2).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 

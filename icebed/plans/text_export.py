@@ -132,8 +132,8 @@ def csv_feature_set_study(spark: SparkSession, folder: str) -> DataFrame:
     D.histogram_kde(res, bins=50, by=by).write.mode("overwrite").parquet(f"{out}/histogram_50_curve")
     D.histogram(res, bins=100, by=by, density=True).write.mode("overwrite").parquet(f"{out}/density_100")
     D.kde(res, by=by).write.mode("overwrite").parquet(f"{out}/kde")
-    if study_rows(spark, folder).count() >= 5000:
-        prediction_map(spark, folder).write.mode("overwrite").parquet(f"{out}/prediction_map")
+    mapped = min(5000, study_rows(spark, folder).count())
+    prediction_map(spark, folder, mapped).write.mode("overwrite").parquet(f"{out}/prediction_map")
     m = M.regression_metrics(res, by=by)
     return m.select("feature_set", F.lit(counts["n_train"]).cast("bigint").alias("n_train"),
                     F.lit(counts["n_test"]).cast("bigint").alias("n_test"), "mse", "rmse", "mae", "r2")

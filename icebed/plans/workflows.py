@@ -62,8 +62,7 @@ def array_in_sample_shallow(spark: SparkSession, folder: str) -> DataFrame:
     """Shallow preset fitted on the array training table (flat rule, label row
     2) and scored on the same rows; prints RMSE, MAE and R² at 3 decimals."""
     slabs = array_slabs(spark, folder)
-    shapes = array_jobs.shapes_of(spark, folder)
-    rows = array_jobs.training_table(slabs, shapes, "flat", 2).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = array_jobs.training_table(slabs, rule="flat", row=2).persist(StorageLevel.MEMORY_AND_DISK)
     fitted = B.fit(rows, FULL, B.SHALLOW)
     m = M.regression_metrics(fitted.predict(rows)).persist()
     _console(m)
@@ -73,6 +72,7 @@ def array_in_sample_shallow(spark: SparkSession, folder: str) -> DataFrame:
 def _first_dim_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Positions under the first-dimension rule, label track row 1, no_dhdt features."""
     slabs = array_slabs(spark, folder)
+    array_jobs.require_arrays(slabs, 1)
     shapes = array_jobs.shapes_of(spark, folder)
     paired = A.align_labels(slabs, shapes, rule="first_dim", row=1).withColumn(C.SPEED, speed())
     return paired.select(C.ROW_ID, *NO_DHDT, C.LABEL), slabs
@@ -160,8 +160,7 @@ def _flat_row1(spark: SparkSession, folder: str) -> DataFrame:
     """Array training rows under the flat rule with label track row 1, persisted."""
     def build():
         slabs = array_slabs(spark, folder)
-        shapes = array_jobs.shapes_of(spark, folder)
-        return array_jobs.training_table(slabs, shapes, "flat", 1).persist(StorageLevel.MEMORY_AND_DISK)
+        return array_jobs.training_table(slabs, rule="flat", row=1).persist(StorageLevel.MEMORY_AND_DISK)
     return _memo(spark, folder, "flat_row1", build)
 
 

@@ -23,7 +23,7 @@ from icebed import columns as C
 from icebed.functions import is_finite, is_missing, speed
 from icebed.operators.boosting import FittedModel
 from icebed.sources.tables import table_path
-from icebed.workspace import is_file, job_folder
+from icebed.workspace import fingerprint, is_file, job_folder
 
 PROFILED = list(C.SURFACE) + [C.SPEED, C.TARGET]
 
@@ -70,7 +70,11 @@ def replace_table_each_batch(df: DataFrame, table: str, checkpoint: str, finish=
 
 
 def _folders(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    base = job_folder(spark, job, source)
+    """Table and progress folder of a job.  A source that is a single file is known by its
+    content too: when it is replaced, the job starts anew.  Folder sources only grow."""
+    path = table_path(source, "surface_points")
+    mark = fingerprint(spark, path)[1:] if is_file(spark, path) else ()
+    base = job_folder(spark, job, source, *map(str, mark))
     return f"{base}/table", f"{base}/checkpoint"
 
 
