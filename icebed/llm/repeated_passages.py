@@ -5,29 +5,41 @@ document with a smaller id, or further left in the same one.  Strings are judged
 the input and never cross documents.
 
 Every 100-byte string is filed under its anchor, the smallest hash of the 32-byte
-grams inside it, so equal strings share an anchor wherever they stand.  Anchors that
-occur once are dropped before any text moves.  The stretches around the others are
-dealt over shards by anchor; equal stretches are merged first, so a passage copied a
-million times is sorted once.  Each shard orders its suffixes to a depth of 100
-bytes by Larsson-Sadakane refinement, and suffixes of equal rank are equal strings.
+grams inside it, so equal strings share an anchor wherever they stand.  Neighbouring
+strings with one anchor form a stretch.  Anchors that occur once are dropped, and
+equal stretches are merged by a 64-bit digest, before any text moves: a passage
+copied a million times is looked at once.  Only anchors with different stretches
+around them are left; those stretches are dealt over shards by anchor.  Each shard
+orders its suffixes to a depth of 100 bytes by Larsson-Sadakane refinement, and
+suffixes of equal rank are equal strings.
 
 Null texts are empty; texts under 100 bytes stay whole.  Ids must be unique integers.
 """
 
 from __future__ import annotations
 
+import functools
+import itertools
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from icebed.llm.scratch import Scratch
-from icebed.llm.words import BYTE_CODE, mix
+from icebed.llm.words import BYTE_CODE, chunks, mix
 from icebed.sources.tables import read_table
 
 LENGTH, GRAM = 100, 32
+#: Grams in a string.
+WIDTH = LENGTH - GRAM + 1
+#: Strings whose anchors are found together; the arrays for them fit a processor's cache.
+STEP = 1 << 17
 #: Stretches sorted together; the number of shards follows the table.
 SHARD_STRETCHES = 10_000
+#: Stretches cut out of their texts at a time.
+CUT_ROWS = 10_000
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -41,32 +53,50 @@ def _slide(x: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
     return x
 
 
-def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first string, anchor, how often the text has the anchor: 1 or 2 for more) of each run of
-    neighbouring strings of ``data`` with one anchor."""
-    if len(data) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    h, size, width = BYTE_CODE[data], 1, LENGTH - GRAM + 1
-    while size < GRAM:
-        h = h[:-size] * np.uint64(pow(_BASE, size, 1 << 64)) + h[size:]
-        size *= 2
-    grams = mix(h)
-    least = _slide(grams, width, np.minimum)
+@functools.cache
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse, for a step and the bytes after it."""
+    up, down = np.ones((2, STEP + LENGTH), np.uint64)
+    up[1:], down[1:] = _BASE, pow(_BASE, -1, 1 << 64)
+    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+
+
+def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(first string, strings, anchor, digest, times) of each stretch in ``data``, at most a step and
+    99 bytes of texts that end at ``ends``.  ``times`` counts the anchor's places in the stretch."""
+    n, m = len(data), len(data) - LENGTH + 1
+    up, down = _powers()
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(BYTE_CODE[data] * up[:n], out=sums[1:])
+    grams = mix((sums[GRAM:] - sums[:-GRAM]) * down[:n - GRAM + 1]) | np.uint64(1)
+    # Strings that would run over the end of a text have no anchor (0).
+    over = np.zeros(m + 1, np.int64)
+    np.add.at(over, np.clip(ends - LENGTH + 1, 0, m), 1)
+    np.add.at(over, np.clip(ends, 0, m), -1)
+    least = _slide(grams, WIDTH, np.minimum)
+    least[np.cumsum(over[:-1]) > 0] = 0
     first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+    strings, anchor = np.diff(np.append(first, m)), least[first]
     # A gram is an anchor where it equals the largest minimum of the strings around it.
-    places, times = np.unique(grams[grams == _slide(np.pad(least, width - 1), width, np.maximum)], return_counts=True)
-    return first, least[first], np.minimum(times[np.searchsorted(places, least[first])], 2)
+    places = np.flatnonzero(grams == _slide(np.pad(least, WIDTH - 1), WIDTH, np.maximum))
+    owner = np.searchsorted(first, places, "right") - 1
+    while len(back := np.flatnonzero(anchor[owner] != grams[places])):
+        owner[back] -= 1
+    times = np.bincount(owner, minlength=len(first))
+    digest = mix((sums[first + strings + LENGTH - 1] - sums[first]) * down[first])
+    return tuple(x[anchor != 0] for x in (first, strings, anchor.view(np.int64), digest.view(np.int64), times))
 
 
 def equal_strings(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A number for each of the 100-byte strings of ``data`` at ``starts``; equal strings have equal numbers.
 
-    Suffixes are ranked by their first 4 bytes; each refinement doubles the depth and sorts only
+    Suffixes are ranked by their first 8 bytes; each refinement doubles the depth and sorts only
     suffixes whose rank is still shared."""
-    padded = np.append(data, np.zeros(LENGTH + 4, np.uint8)).astype(np.int64)
     n = len(data) + LENGTH
-    key = (padded[:n] << 24) | (padded[1:n + 1] << 16) | (padded[2:n + 2] << 8) | padded[3:n + 3]
-    rank, depth = np.unique(key, return_inverse=True)[1].astype(np.int64), 4
+    key = np.append(data, np.zeros(LENGTH + 7, np.uint8)).astype(np.uint64)
+    for size in (1, 2, 4):
+        key = (key[:-size] << np.uint64(8 * size)) | key[size:]
+    rank, depth = np.unique(key, return_inverse=True)[1], 8
     while depth < LENGTH:
         step = min(depth, LENGTH - depth)
         counts = np.bincount(rank)
@@ -84,37 +114,55 @@ def equal_strings(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return rank[starts]
 
 
-def _runs(documents: DataFrame, doc: str, text: str) -> DataFrame:
+def _all_stretches(documents: DataFrame, doc: str, text: str) -> DataFrame:
     def split(batches):
         for batch in batches:
-            for key, value in zip(batch[doc], batch[text], strict=True):
-                data = np.frombuffer((value or "").encode(), np.uint8)
-                first, anchor, times = anchors(data)
-                if len(first):
-                    yield pd.DataFrame({"doc": key, "start": first, "strings": np.diff(np.append(first, len(data) - LENGTH + 1)),
-                                        "anchor": anchor.view(np.int64), "times": times})
+            ids = batch.column(0).to_numpy()
+            for c in chunks(batch.column(1)):
+                for at in range(0, len(c.data) - LENGTH + 1, STEP):
+                    first, *rest = stretches(c.data[at:at + STEP + LENGTH - 1], c.bounds[1:] - at)
+                    owner = np.searchsorted(c.bounds, first + at, "right") - 1
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(x) for x in (ids[c.first + owner], first + at - c.bounds[owner], *rest)],
+                        names=["doc", "start", "strings", "anchor", "digest", "times"])
 
-    return documents.select(doc, text).mapInPandas(split, "doc long, start int, strings int, anchor long, times long")
+    return documents.select(F.col(doc).cast("long"), text).mapInArrow(
+        split, "doc long, start long, strings long, anchor long, digest long, times long")
 
 
 def repeated_spans(documents: DataFrame, scratch: Scratch, doc: str, text: str) -> DataFrame:
     """(doc, spans): the stretches of each document, as (start, end) bytes, that stand earlier."""
-    runs = scratch.keep("runs", _runs(documents, doc, text))
-    many = runs.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1").select("anchor")
-    wanted = (runs.join(many, "anchor").groupBy("doc").agg(F.collect_list(F.struct("start", "strings", "anchor")).alias("runs")))
+    everything = scratch.keep("all", _all_stretches(documents, doc, text))
+    many = everything.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1").select("anchor")
+    repeated = scratch.keep("repeated", everything.join(many, "anchor"))
+    scratch.remove("all")
+    first = scratch.keep("first", repeated.groupBy("anchor", "digest").agg(F.min(F.struct("doc", "start", "strings", "times")).alias("at"))
+                         .select("anchor", "at.*"))
+    mixed = first.groupBy("anchor").agg(F.count("*").alias("n"), F.max("times").alias("times")).where("n > 1 OR times > 1")
+    wanted = (first.drop("times").join(mixed.select("anchor"), "anchor").groupBy("doc")
+              .agg(F.collect_list(F.struct("start", "strings", "anchor")).alias("found")))
 
     def cut(batches):
         for batch in batches:
-            for key, value, found in zip(batch["doc"], batch["text"], batch["runs"], strict=True):
-                data = value.encode()
-                yield pd.DataFrame([(key, r["start"], r["strings"], r["anchor"], data[r["start"]:r["start"] + r["strings"] + LENGTH - 1])
-                                    for r in found], columns=["doc", "start", "strings", "anchor", "bytes"])
-
-    texts = documents.select(F.col(doc).alias("doc"), F.col(text).alias("text")).join(wanted, "doc")
-    stretches = scratch.keep("stretches", texts.mapInPandas(cut, "doc long, start int, strings int, anchor long, bytes binary"))
-    first = scratch.keep("first", stretches.groupBy("anchor", "bytes").agg(F.min(F.struct("doc", "start")).alias("at"))
-                         .select("anchor", "bytes", "at.*"))
-    shards = first.count() // SHARD_STRETCHES + 1
+            places, sizes = batch.column(2).flatten(), batch.column(2).value_lengths().to_numpy()
+            start, strings, anchor = places.flatten()
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            places = zip(owner.tolist(), start.to_pylist(), strings.to_pylist(), strict=True)
+            at, now = -1, b""
+            for first in range(0, len(owner), CUT_ROWS):
+                parts = []
+                for k, a, n in itertools.islice(places, CUT_ROWS):
+                    if k != at:
+                        at, now = k, batch.column(1)[k].as_py()
+                    parts.append(now[a:a + n + LENGTH - 1])
+                rows = slice(first, first + len(parts))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(owner[rows])), start[rows], anchor[rows], pa.array(parts, pa.binary())],
+                    names=["doc", "start", "anchor", "bytes"])
+
+    texts = documents.select(F.col(doc).cast("long").alias("doc"), F.col(text).cast("binary").alias("text")).join(wanted, "doc")
+    open_ones = scratch.keep("open", texts.mapInArrow(cut, "doc long, start long, anchor long, bytes binary"))
+    shards = open_ones.count() // SHARD_STRETCHES + 1
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["doc", "start"])
@@ -128,10 +176,10 @@ def repeated_spans(documents: DataFrame, scratch: Scratch, doc: str, text: str)
         later = order[1:][same[order][1:] == same[order][:-1]]
         return pd.DataFrame({"doc": docs[later], "start": places[later], "end": places[later] + LENGTH}).pipe(_join_spans)
 
-    partly = (first.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
+    partly = (open_ones.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
               .applyInPandas(lambda part: compare(part), "doc long, start long, end long"))
-    copies = (stretches.select("doc", "start", "strings").join(first.select("doc", "start"), ["doc", "start"], "left_anti")
-              .select("doc", F.col("start").cast("long"), (F.col("start") + F.col("strings") + LENGTH - 1).cast("long").alias("end")))
+    copies = (repeated.select("doc", "start", "strings").join(first.select("doc", "start"), ["doc", "start"], "left_anti")
+              .select("doc", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("end")))
     return partly.unionByName(copies).groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
 
@@ -146,7 +194,7 @@ def remove_repeats(documents: DataFrame, doc: str = "doc_id", text: str = "text"
     """(doc, n_bytes, removed spans, kept bytes) of every document."""
     scratch = Scratch(documents.sparkSession)
     spans = scratch.keep("spans", repeated_spans(documents, scratch, doc, text))
-    scratch.remove("runs", "stretches", "first")
+    scratch.remove("repeated", "first", "open")
 
     def cut(batches):
         for batch in batches:
