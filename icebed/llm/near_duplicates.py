@@ -12,7 +12,8 @@ reaches a threshold.  One 64-bit hash per shingle serves every step:
    overlap that is still possible, which drops most other pairs.
 3. Each list links its members to its first one.  Only members that are then
    still in different components are paired with each other, so a large group of
-   copies is never expanded into all its pairs.
+   copies is never expanded into all its pairs.  A signature of 128 min-wise bits
+   keeps apart those that merely share a passage.
 4. A uniform bottom-k sketch of the union estimates the similarity of each pair
    and drops clear misses; the exact similarity of the full sets decides the rest.
 
@@ -40,6 +41,8 @@ RARITY_CELLS = 1 << 20
 #: threshold: six standard errors.
 SKETCH, SLACK = 64, 6 * (0.25 / 64) ** 0.5
 _BLOCK = 1 << 12
+#: One min-wise hash function for each bit of a signature.
+_FACTORS = (mix(np.arange(1, 129, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
 def shingle_sets(texts: pa.Array, words: int, hasher: WordHasher):
@@ -54,6 +57,23 @@ def shingle_sets(texts: pa.Array, words: int, hasher: WordHasher):
                 yield runs(w.hashes[a:b], b - a) if b > a else grams[:0]
 
 
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """128 bits as two integers; sets of similarity s agree in each with chance (1 + s) / 2."""
+    short = mix(shingles).astype(np.uint32)
+    least = np.full(len(_FACTORS), np.iinfo(np.uint32).max, np.uint32)
+    for at in range(0, len(short), 512):
+        np.minimum(least, (short[at:at + 512, None] * _FACTORS).min(0), out=least)
+    return np.packbits((least >> np.uint32(6)).astype(np.uint8) & 1).view(np.int64)
+
+
+def _alike(threshold: int):
+    """Do two signatures agree as often as similar sets do, less six standard errors?"""
+    agree, bits = (1 + threshold / 100) / 2, len(_FACTORS)
+    most = bits * (1 - agree) + 6 * (bits * agree * (1 - agree)) ** 0.5
+    apart = [F.bit_count(F.col(f"a.{s}").bitwiseXOR(F.col(f"b.{s}"))) for s in ("bits_1", "bits_2")]
+    return apart[0] + apart[1] <= most
+
+
 def _lists(values: list[np.ndarray]) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, values)]).astype(np.int32)
     flat = np.concatenate([*values, np.zeros(0, np.uint64)])
@@ -95,27 +115,29 @@ def rarity(documents: DataFrame, text: str, words: int) -> np.ndarray:
 
 
 def sketches(documents: DataFrame, doc: str, text: str, words: int, threshold: int, cells: np.ndarray) -> DataFrame:
-    """(doc, n, digest of the set, retained values in order) of every document."""
+    """(doc, n, digest of the set, its signature, retained values in order) of every document."""
     sent = documents.sparkSession.sparkContext.broadcast(cells)
 
     def sketch(batches):
         hasher, cells = WordHasher(blank_separated()), sent.value
         for batch in batches:
-            sizes, digests, kept = [], [], []
+            sizes, digests, bits, kept = [], [], [np.zeros((0, 2), np.int64)], []
             for one in shingle_sets(batch.column(1), words, hasher):
                 n = len(one)
                 sizes.append(n)
                 digests.append(mix(one).sum(dtype=np.uint64))
+                bits.append(signature(one)[None])
                 k = n - -(-threshold * n // 100) + 1 if n else 0
                 order = np.lexsort((one, cells[one % RARITY_CELLS]))[:k] if n else []
                 kept.append(one[order])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(digests, np.uint64).view(np.int64)),
-                 _lists(kept)], names=["doc", "n", "digest", "kept"])
+                 *(pa.array(x) for x in np.concatenate(bits).T.copy()), _lists(kept)],
+                names=["doc", "n", "digest", "bits_1", "bits_2", "kept"])
 
     kind = documents.schema[doc].dataType.simpleString()
     return documents.select(doc, text).mapInArrow(
-        sketch, f"doc {kind}, n long, digest long, kept array<long>")
+        sketch, f"doc {kind}, n long, digest long, bits_1 long, bits_2 long, kept array<long>")
 
 
 def _close(threshold: int):
@@ -172,6 +194,7 @@ def near_duplicates(documents: DataFrame, doc: str = "doc_id", text: str = "text
     scratch = Scratch(documents.sparkSession)
     sets = scratch.keep("sets", sketches(documents, doc, text, words, threshold, rarity(documents, text, words)))
     sizes = sets.select("doc", "n", "digest").checkpoint()
+    signatures = sets.select("doc", "bits_1", "bits_2").checkpoint()
     first = sizes.where("n > 0").groupBy("n", "digest").agg(F.min("doc").alias("doc")).checkpoint()
     copies = (sizes.join(first.withColumnRenamed("doc", "__first"), ["n", "digest"]).where("doc != __first").select("doc"))
     members = join_group_stats(sets.where("n > 0").select("doc", "n", "kept"), copies, "doc", "left_anti")
@@ -188,9 +211,9 @@ def near_duplicates(documents: DataFrame, doc: str = "doc_id", text: str = "text
     placed = (shared.where("members > 2").drop("members").join(found.withColumnRenamed("node", "doc"), "doc", "left")
               .withColumn("component", F.coalesce("component", "doc")))
     mixed = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_lists = scratch.keep("open", placed.join(mixed.select("value"), "value", "left_semi"))
+    open_lists = scratch.keep("open", placed.join(mixed.select("value"), "value", "left_semi").join(signatures, "doc"))
     rest = (open_lists.alias("a").join(open_lists.alias("b"), (F.col("a.value") == F.col("b.value"))
-                                       & (F.col("a.component") < F.col("b.component")) & _close(threshold))
+                                       & (F.col("a.component") < F.col("b.component")) & _close(threshold) & _alike(threshold))
             .select(F.least("a.doc", "b.doc").alias("x"), F.greatest("a.doc", "b.doc").alias("y")).distinct()
             .join(star, ["x", "y"], "left_anti").checkpoint())
     scratch.remove("shared", "open")
