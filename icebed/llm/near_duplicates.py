@@ -198,8 +198,10 @@ def near_duplicates(documents: DataFrame, doc: str = "doc_id", text: str = "text
     first = sizes.where("n > 0").groupBy("n", "digest").agg(F.min("doc").alias("doc")).checkpoint()
     copies = (sizes.join(first.withColumnRenamed("doc", "__first"), ["n", "digest"]).where("doc != __first").select("doc"))
     members = join_group_stats(sets.where("n > 0").select("doc", "n", "kept"), copies, "doc", "left_anti")
-    lists = (members.select(F.explode("kept").alias("value")).groupBy("value").agg(F.count("*").alias("members"))
-             .where("members > 1"))
+    # The first value that two similar sets share stands early in the smaller one, so a list needs an early member.
+    early = F.col("place") * (100 + threshold) <= F.col("n") * (100 - threshold)
+    lists = (members.select("n", F.posexplode("kept").alias("place", "value")).groupBy("value")
+             .agg(F.count("*").alias("members"), F.max(early).alias("early")).where("members > 1 and early").drop("early"))
     shared = scratch.keep("shared", members.select("doc", "n", F.posexplode("kept").alias("place", "value")).join(lists, "value"))
     scratch.remove("sets")
     hubs = shared.groupBy("value").agg(F.min(F.struct("doc", "n", "place")).alias("a"))
