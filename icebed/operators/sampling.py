@@ -163,16 +163,23 @@ def head_fraction(df: DataFrame, fraction: float, order: str = C.ROW_ID) -> Data
     return data.where(F.col(order) <= F.lit(bound[0]))
 
 
+def key_slice(df: DataFrame, n: int) -> Column:
+    """Number of the equal slice, of the range up to the largest key, that a row's key lies in."""
+    slices = max(1, min(1 << 20, math.ceil(n / RANK_GROUP_ROWS)))
+    if slices == 1:
+        return F.lit(0).cast("bigint")
+    top = df.agg(F.max(KEY)).first()[0] or 0
+    return F.expr(f"{KEY} div {top // slices + 1}")
+
+
 def rank_by_key(df: DataFrame, n: int, out: str = "pos") -> DataFrame:
     """Number rows 1..n in ``(_key, row_id)`` order without a single-partition sort.
 
-    Rows fall in buckets of the key's leading bits, sized to about
-    ``RANK_GROUP_ROWS`` rows; bucket counts (at most 2^20 rows, so safe to
-    broadcast) give each bucket's offset, and ``row_number`` runs inside buckets.
+    Equal slices of the range up to the largest key hold about
+    ``RANK_GROUP_ROWS`` rows each, also when the rows are a sample of the smallest
+    keys; slice counts (at most 2^20 rows, so safe to broadcast) give each slice's offset, and ``row_number`` runs inside slices.
     """
-    bits = max(0, min(20, math.ceil(math.log2(max(1, n) / RANK_GROUP_ROWS))))
-    b = F.shiftright(F.col(KEY), KEY_BITS - bits) if bits else F.lit(0).cast("bigint")
-    data = df.withColumn("_bucket", b)
+    data = df.withColumn("_bucket", key_slice(df, n))
     counts = data.groupBy("_bucket").agg(F.count("*").alias("_n"))
     offsets = counts.withColumn(
         "_offset",

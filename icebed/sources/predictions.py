@@ -55,24 +55,20 @@ def export_single_csv(spark: SparkSession, df: DataFrame, folder: str, by: str,
     """
     staging = f"{folder}/_staging"
     df.select(by, *columns).write.mode("overwrite").partitionBy(by).option("header", False).csv(staging)
-    groups = []
-    for sub in list_dirs(spark, staging):
-        if not sub.startswith(f"{by}="):
-            continue
-        value = unquote(sub[len(by) + 1:])
-        parts = [f"{staging}/{sub}/{n}" for n in list_files(spark, f"{staging}/{sub}", ".csv") if n.startswith("part-")]
-        groups.append((value, f"{folder}/{sub[len(by) + 1:]}.csv", parts))
+    groups = [(unquote(sub[len(by) + 1:]), sub, f"{sub[len(by) + 1:]}.csv")
+              for sub in list_dirs(spark, staging) if sub.startswith(f"{by}=")]
     if groups:
         header = ",".join(columns) + "\n"
-        plan = spark.createDataFrame(groups, "value string, target string, parts array<string>")
+        plan = spark.createDataFrame(groups, "value string, staged string, file string")
         plan.repartition(len(groups)).mapInPandas(
-            lambda batches: _join_parts(batches, header), "value string, bytes bigint").collect()
+            lambda batches: _join_parts(batches, folder, header), "value string, bytes bigint").collect()
     remove_tree(spark, staging)
-    return {value: target for value, target, _ in groups}
+    return {value: f"{folder}/{file}" for value, _, file in groups}
 
 
-def _join_parts(batches, header: str):
-    """Write each target file: the header, then its part files in order.  An
+def _join_parts(batches, folder: str, header: str):
+    """Write each target file: the header, then its part files in order.  Only
+    ``folder`` is read as a URI, so escaped group names stay as they are.  An
     attempt writes a file of its own and moves it into place when complete,
     so a retried or speculative attempt never leaves a partial file."""
     import pandas as pd
@@ -81,16 +77,19 @@ def _join_parts(batches, header: str):
 
     ctx = TaskContext.get()
     tag = f"{ctx.partitionId()}-{ctx.attemptNumber()}" if ctx else "0-0"
+    fs, root = pafs.FileSystem.from_uri(_uri(folder))
     for batch in batches:
         sizes = []
-        for target, parts in zip(batch["target"], batch["parts"]):
-            fs, path = pafs.FileSystem.from_uri(_uri(target))
+        for staged, file in zip(batch["staged"], batch["file"]):
+            found = fs.get_file_info(pafs.FileSelector(f"{root}/_staging/{staged}"))
+            parts = sorted(f.path for f in found if f.base_name.startswith("part-") and f.base_name.endswith(".csv"))
+            path = f"{root}/{file}"
             tmp = f"{path}.attempt-{tag}"
             written = 0
             with fs.open_output_stream(tmp) as out:
                 out.write(header.encode("utf-8"))
                 for part in parts:
-                    with fs.open_input_stream(pafs.FileSystem.from_uri(_uri(part))[1]) as src:
+                    with fs.open_input_stream(part) as src:
                         while chunk := src.read(16 << 20):
                             out.write(chunk)
                             written += len(chunk)

@@ -2,6 +2,8 @@ import csv
 import math
 import os
 
+import pytest
+
 from icebed.sources.predictions import count_csv_rows, export_single_csv
 
 
@@ -15,7 +17,8 @@ def _same(a, b) -> bool:
     return (math.isnan(a) and math.isnan(b)) or a == b
 
 
-def test_single_file_per_group_matches_input(spark, scratch_dir):
+@pytest.mark.parametrize("scheme", ["", "file:"])
+def test_single_file_per_group_matches_input(spark, scratch_dir, scheme):
     # Made-up rows: one hot group spread over every input partition, a small
     # group, and a group whose name needs escaping in a folder name; values
     # include NaN, infinities and nulls.
@@ -24,12 +27,13 @@ def test_single_file_per_group_matches_input(spark, scratch_dir):
     rows += [("small", 1.25, 2.5), ("small", None, float("nan"))]
     rows += [("a:b/c", float(i), -float(i)) for i in range(5)]
     df = spark.createDataFrame(rows, "run string, label double, prediction double").repartition(16)
-    out = os.path.join(scratch_dir, "export")
-    files = export_single_csv(spark, df, out, by="run", columns=["label", "prediction"])
+    out = os.path.join(scratch_dir, f"export-{scheme.rstrip(':')}")
+    files = export_single_csv(spark, df, scheme + out, by="run", columns=["label", "prediction"])
 
     assert sorted(files) == ["a:b/c", "hot", "small"]
     assert sorted(n for n in os.listdir(out)) == sorted(os.path.basename(p) for p in files.values())
     for run, path in files.items():
+        path = path.removeprefix(scheme)
         assert os.path.isfile(path)
         with open(path, newline="") as f:
             lines = list(csv.reader(f))

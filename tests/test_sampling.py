@@ -1,5 +1,6 @@
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from icebed.operators import sampling as S
@@ -49,3 +50,13 @@ def test_exact_sizes_with_repeated_and_odd_counts(spark, monkeypatch):
         assert split.count() == n
         assert S.sample_fraction(df, 0.5, 42).count() == round(0.5 * n)
         assert S.head_fraction(df, 0.2).count() == math.floor(0.2 * n)
+
+
+@pytest.mark.parametrize("fraction", [0.02, 0.2, 1.0])
+def test_ranking_slices_are_even_for_any_fraction(spark, monkeypatch, fraction):
+    monkeypatch.setattr(S, "RANK_GROUP_ROWS", 200)
+    df = _keyed(spark, 20000)
+    m = int(fraction * 20000)
+    sample = df.orderBy(S.KEY).limit(m)
+    sizes = [r["count"] for r in sample.groupBy(S.key_slice(sample, m).alias("slice")).count().collect()]
+    assert sum(sizes) == m and len(sizes) == m // 200 and max(sizes) < 300
