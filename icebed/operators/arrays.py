@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from icebed import columns as C
-from icebed.functions import is_finite
 
 RUN_KEY = ["name", "i", "j0"]
 
@@ -285,13 +284,6 @@ def integrity(slabs: DataFrame) -> DataFrame:
     return out.withColumn("ok", (F.col("n_shared") == 0) & (F.col("n_cells") == F.col("n_expected")))
 
 
-def finite_rows(df: DataFrame, cols) -> DataFrame:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & is_finite(c)
-    return df.where(cond)
-
-
 def cells_to_slabs(cells: DataFrame, name: str, n_cols: int, run_cells: int = 400) -> DataFrame:
     """Pack (row_id, value) cells of a grid with ``n_cols`` columns into the slab
     layout, runs of at most ``run_cells`` cells; a missing value becomes NaN.

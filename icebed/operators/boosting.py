@@ -179,7 +179,3 @@ def concurrently(tasks: dict, max_workers: int = 4) -> dict:
     with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
         futures = {k: pool.submit(f) for k, f in tasks.items()}
         return {k: fut.result() for k, fut in futures.items()}
-
-
-def with_prediction(fitted: FittedModel, df: DataFrame) -> DataFrame:
-    return fitted.predict(df).withColumn("prediction", F.col("prediction").cast("double"))

@@ -49,18 +49,6 @@ def apply_scaler(df: DataFrame, stats: dict[str, tuple[float, float]]) -> DataFr
     return df.select(*out)
 
 
-def unscale(df: DataFrame, stats: dict[str, tuple[float, float]]) -> DataFrame:
-    """Map scaled columns back to raw values with the same statistics."""
-    out = []
-    for c in df.columns:
-        if c in stats and stats[c][1]:
-            mean, std = stats[c]
-            out.append((F.col(c) * F.lit(std) + F.lit(mean)).alias(c))
-        else:
-            out.append(F.col(c))
-    return df.select(*out)
-
-
 def preprocess_pipeline(cols, output: str = "features", sample_std: bool = True):
     """Spark ML pipeline: assemble ``cols`` into a vector and standardize it
     (mean removed, divided by the sample deviation), fitted once and applied to
