@@ -7,8 +7,9 @@ words fall into classes by how they end, and within those the smoothed corpus
 counts decide.  So every word, seen or not, has a probability, and the output of a
 step stays small however large the vocabulary grows.
 
-The network learns by truncated backpropagation on a bounded, evenly drawn sample of
-training documents.  Scoring walks many documents side by side and carries each
+The network learns from every training document by truncated backpropagation.  The
+documents are dealt into blocks; in each pass, every block starts from the same
+weights, and the weights that the blocks end with are averaged.  Scoring walks many documents side by side and carries each
 one's state through all its windows, from the first word to the end token.
 
 Tokens are runs without ASCII white space, A-Z lower-cased, then one end token.
@@ -22,6 +23,7 @@ import heapq
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +36,12 @@ from icebed.workspace import checkpoint_root
 FREQUENT, CLASSES, ENDINGS, STATE = 2048, 64, 64, 32
 #: Words whose counts are sent to the tasks (4 MB); the counts of others are joined.
 SENT_WORDS = 200_000
-#: Documents that the network learns from, passes over them, and learning rate.
-SAMPLE_DOCUMENTS, PASSES, RATE = 1500, 3, 0.01
+#: Passes over the training documents, and learning rate.
+PASSES, RATE = 3, 0.01
+#: Tokens that are learned from in one task; the number of blocks follows the training texts.
+BLOCK_TOKENS = 1_000_000
+#: Neighbouring weights that are averaged in one group.
+SLICE = 1024
 #: Steps between truncations, and documents that are walked side by side.
 WINDOW, STREAMS = 24, 256
 END = np.uint64(1)  # code of the end token
@@ -177,43 +183,46 @@ class Network:
         return out if grad is None else back
 
     def learn(self, texts: list[np.ndarray]) -> None:
-        """Truncated backpropagation through time with Adam, ``texts`` joined into parallel streams."""
+        """One pass of truncated backpropagation through time with Adam, ``texts`` joined into parallel streams."""
         line = np.concatenate(texts) if texts else np.zeros(0, np.int64)
-        width = min(64, len(line) // (2 * WINDOW))
-        if not width:
+        if not len(line):
             return
+        width = min(STREAMS, len(line) // (2 * WINDOW) + 1)
         starts = np.zeros(len(line), bool)
         starts[np.cumsum([0, *map(len, texts)])[:-1]] = True
         before = np.where(starts, self.START, np.roll(line, 1))
-        x, y, new = (v[:len(line) // width * width].reshape(width, -1).T for v in (before, line, starts))
+        # The last windows are filled up from the beginning, so no token is left out.
+        steps = -(-len(line) // (width * WINDOW)) * WINDOW
+        x, y, new = (np.resize(v, (width, steps)).T for v in (before, line, starts))
         mean, square = ({k: np.zeros_like(v) for k, v in self.w.items()} for _ in range(2))
-        count = 0
-        for _ in range(PASSES):
-            h = np.zeros((width, STATE), np.float32)
-            for a in range(0, len(x) - WINDOW + 1, WINDOW):
-                grad, saved, states = {k: np.zeros_like(v) for k, v in self.w.items()}, [], []
-                for t in range(a, a + WINDOW):
-                    h = np.where(new[t][:, None], np.float32(0), h)
-                    h, memory = self.step(x[t], h)
-                    saved.append(memory)
-                    states.append(h)
-                outer = self.log_probability(np.concatenate(states), y[a:a + WINDOW].ravel(), grad).reshape(WINDOW, width, STATE)
-                carried = np.zeros_like(h)
-                for t in range(WINDOW - 1, -1, -1):
-                    seen, old, z, r, n, s = saved[t]
-                    d = outer[t] + carried
-                    dn = d * (1 - z) * (1 - n * n)
-                    dz, dr = d * (old - n) * z * (1 - z), dn * s * r * (1 - r)
-                    np.add.at(grad["input"], seen, np.concatenate([dz, dr, dn], 1))
-                    inner = np.concatenate([dz, dr, dn * r], 1)
-                    grad["state"] += old.T @ inner
-                    carried = np.where(new[a + t][:, None], np.float32(0), d * z + inner @ self.w["state"].T)
-                count += 1
-                for k, g in grad.items():
-                    g /= WINDOW * width
-                    mean[k] += 0.1 * (g - mean[k])
-                    square[k] += 0.01 * (g * g - square[k])
-                    self.w[k] += RATE * (mean[k] / (1 - 0.9**count)) / (np.sqrt(square[k] / (1 - 0.99**count)) + 1e-6)
+        h = np.zeros((width, STATE), np.float32)
+        for count, a in enumerate(range(0, steps, WINDOW), 1):
+            grad, saved, states = {k: np.zeros_like(v) for k, v in self.w.items()}, [], []
+            for t in range(a, a + WINDOW):
+                h = np.where(new[t][:, None], np.float32(0), h)
+                h, memory = self.step(x[t], h)
+                saved.append(memory)
+                states.append(h)
+            outer = self.log_probability(np.concatenate(states), y[a:a + WINDOW].ravel(), grad).reshape(WINDOW, width, STATE)
+            carried, into = np.zeros_like(h), np.zeros((WINDOW, width, 3 * STATE), np.float32)
+            for t in range(WINDOW - 1, -1, -1):
+                _, old, z, r, n, s = saved[t]
+                d = outer[t] + carried
+                dn = d * (1 - z) * (1 - n * n)
+                dz, dr = d * (old - n) * z * (1 - z), dn * s * r * (1 - r)
+                into[t] = np.concatenate([dz, dr, dn], 1)
+                inner = np.concatenate([dz, dr, dn * r], 1)
+                grad["state"] += old.T @ inner
+                carried = np.where(new[a + t][:, None], np.float32(0), d * z + inner @ self.w["state"].T)
+            seen = x[a:a + WINDOW].ravel()
+            order = np.argsort(seen, kind="stable")
+            symbol, first = np.unique(seen[order], return_index=True)
+            grad["input"][symbol] = np.add.reduceat(into.reshape(-1, 3 * STATE)[order], first)
+            for k, g in grad.items():
+                g /= WINDOW * width
+                mean[k] += np.float32(0.1) * (g - mean[k])
+                square[k] += np.float32(0.01) * (g * g - square[k])
+                self.w[k] += np.float32(RATE / (1 - 0.9**count)) * mean[k] / (np.sqrt(square[k] * np.float32(1 / (1 - 0.99**count))) + np.float32(1e-6))
 
     def score(self, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Natural log-probability of each text; text k is tokens[first[k]:first[k + 1]]."""
@@ -247,6 +256,53 @@ class Network:
         return total
 
 
+def train_network(network: Network, counts: Counts, texts: DataFrame, key: str, text: str) -> None:
+    """Passes over all ``texts``; after each, ``network`` has the blocks' weights, averaged by tokens."""
+    context = texts.sparkSession.sparkContext
+    known = context.broadcast(counts)
+
+    def encode(batches):
+        hasher = WordHasher(blank_separated())
+        for batch in batches:
+            at = 0
+            for codes, endings, first in tokenize(batch.column(1), hasher):
+                seen, _ = symbols(codes, endings, known.value)
+                lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(seen.astype(np.int16)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(lists)), lists], names=["key", "seen"])
+                at += len(lists)
+
+    kind = texts.schema[key].dataType.simpleString()
+    blocks = (texts.select(key, text).mapInArrow(encode, f"key {kind}, seen array<smallint>")
+              .repartition(counts.tokens // BLOCK_TOKENS + 1, "key").sortWithinPartitions(F.xxhash64("key")).checkpoint())
+
+    def learn(batches, start):
+        held = [batch.column(0) for batch in batches]
+        if not held:
+            return
+        net = start.value
+        lines = [np.asarray(x) for column in held for x in np.split(column.flatten().to_numpy(), np.cumsum(column.value_lengths())[:-1])]
+        net.learn(lines)
+        flat = np.concatenate([w.ravel() for w in net.w.values()])
+        parts = [flat[a:a + SLICE].tobytes() for a in range(0, len(flat), SLICE)]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts), dtype=np.int32)), pa.array([sum(map(len, lines))] * len(parts), pa.int64()),
+                                          pa.array(parts, pa.binary())], names=["slice", "tokens", "weights"])
+
+    def average(part: pd.DataFrame) -> pd.DataFrame:
+        total = sum(n * np.frombuffer(w, np.float32).astype(np.float64) for n, w in zip(part["tokens"], part["weights"], strict=True))
+        return pd.DataFrame({"slice": part["slice"][:1], "weights": [(total / part["tokens"].sum()).astype(np.float32).tobytes()]})
+
+    for _ in range(PASSES):
+        start = context.broadcast(network)
+        learned = blocks.select("seen").mapInArrow(lambda batches, start=start: learn(batches, start), "slice int, tokens long, weights binary")
+        means = learned.groupBy("slice").applyInPandas(lambda part: average(part), "slice int, weights binary").collect()
+        if not means:
+            return
+        flat, at = np.frombuffer(b"".join(r.weights for r in sorted(means)), np.float32), 0
+        for k, w in network.w.items():
+            network.w[k] = flat[at:at + w.size].reshape(w.shape).copy()
+            at += w.size
+
+
 def score_texts(rows: DataFrame, train: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_tokens, n_known, train_tokens, base_score, score) of every text, in log10.
 
@@ -257,14 +313,8 @@ def score_texts(rows: DataFrame, train: Column, key: str = "doc_id", text: str =
     learned = rows.where(train)
     words = count_words(learned, text).checkpoint()
     counts = gather_counts(words)
-    network, hasher = Network(counts), WordHasher(blank_separated())
-    share = min(1.0, 1.2 * SAMPLE_DOCUMENTS / max(1, learned.count()))
-    drawn = learned.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < share * (1 << 30)).orderBy(F.xxhash64(key)).limit(SAMPLE_DOCUMENTS)
-    sample = []
-    for codes, endings, first in tokenize(pa.array([r[0] for r in drawn.select(text).toLocalIterator()], pa.string()), hasher):
-        seen, _ = symbols(codes, endings, counts)
-        sample += [seen[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
-    network.learn(sample)
+    network = Network(counts)
+    train_network(network, counts, learned, key, text)
     sent = spark.sparkContext.broadcast((counts, network))
 
     def score(batches):

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 
+from icebed.llm import language_model
 from icebed.llm.language_model import FREQUENT, Counts, Network, score_documents
 from icebed.sources.tables import read_table
 
@@ -49,3 +50,15 @@ def test_empty_table_and_texts(table, folder_of):
     got = {r.doc_id: r for r in score_documents(docs.sparkSession, folder_of(documents=docs)).collect()}
     assert [got[k].n_tokens for k in (1, 2, 3)] == [1, 1, 4] and got[1].score == got[2].score
     assert score_documents(docs.sparkSession, folder_of(documents=docs.limit(0))).count() == 0
+
+
+def test_network_learns_from_every_training_document(table, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_TOKENS", 3000)
+    # Each document has a word of its own, whose weights move only if the document is learned from; 0 is the end token.
+    docs = table("doc_id long, text string", [(k, f"w{k} w{k} w{k}") for k in range(2000)])
+    counts = language_model.gather_counts(language_model.count_words(docs, "text"))
+    network = Network(counts)
+    before = network.w["input"].copy()
+    language_model.train_network(network, counts, docs, "doc_id", "text")
+    moved = (network.w["input"] != before).any(1)
+    assert moved[1:2001].all() and np.isfinite(network.w["input"]).all()
