@@ -3,7 +3,8 @@
 Vectors link when they carry the same label and their cosine reaches a threshold.
 Equal vectors are merged first.  The rest of a label is dealt over shards; each
 shard gets a hierarchy of neighbour graphs, and every vector of the label is
-looked up in every shard.  A look-up widens its beam until the worst vector in it
+looked up in every shard, in blocks of bounded size that each bring the shard's
+nodes along.  A look-up widens its beam until the worst vector in it
 lies below the threshold, so whole neighbourhoods are found; one that is still
 full at the widest beam compares itself with the shard exactly.  Each look-up job
 audits its own recall on exact answers and widens all beams until it passes.
@@ -25,6 +26,7 @@ from icebed.sources.tables import read_table
 from icebed.workspace import checkpoint_root
 
 SHARD_ROWS = 8192
+BLOCK_SHARDS = 4  # shards' worth of look-ups in one block
 DEGREE = 24  # links of a node
 BEAM, WIDEST = 48, 384
 AUDITED, RECALL = 64, 0.995
@@ -158,6 +160,18 @@ def _unit(column: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def look_up_jobs(dealt: DataFrame) -> DataFrame:
+    """Rows of each look-up job (kind, target, block).
+
+    A vector is a query (``asked``) in one block of every shard of its kind, and a node in all
+    blocks of its own shard."""
+    blocks = F.ceil(F.col("many") / BLOCK_SHARDS).cast("int")
+    own, node = F.pmod(F.xxhash64("id", F.lit("block")), blocks).cast("int"), F.col("shard") == F.col("target")
+    return (dealt.withColumn("target", F.explode(F.sequence(F.lit(0).cast("long"), F.col("many").cast("long") - 1)))
+            .withColumn("block", F.explode(F.when(node, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))))
+            .select("kind", "target", "block", "id", "copies", "v", node.alias("node"), (F.col("block") == own).alias("asked")))
+
+
 def embedding_duplicates(rows: DataFrame, key: str, vector: str, label: str, threshold: float = 0.93) -> DataFrame:
     """(key, n_links, component): how many others each vector links to and the smallest key reachable.
 
@@ -174,22 +188,21 @@ def embedding_duplicates(rows: DataFrame, key: str, vector: str, label: str, thr
         if n > 1:
             parts = F.when((F.col("kind.label") == name) & (F.col("kind.size") == size), n).otherwise(parts)
     dealt = once.withColumn("shard", F.pmod(F.xxhash64("id"), parts)).withColumn("many", parts).checkpoint()
-    # A vector is a node in its own shard and a query to every shard of its kind.
-    asked = dealt.withColumn("target", F.explode(F.sequence(F.lit(0).cast("long"), F.col("many").cast("long") - 1)))
-    jobs = asked.select("kind", "target", "id", "copies", "v", (F.col("shard") == F.col("target")).alias("node"))
+    jobs = look_up_jobs(dealt)
 
     def look_up(batch: pd.DataFrame) -> pd.DataFrame:
         batch = batch.sort_values("id").sample(frac=1, random_state=1)  # the order decides who is in the upper graphs
         ids, copies, exact = batch["id"].to_numpy(), batch["copies"].to_numpy(), _unit(batch["v"])
         nodes = np.flatnonzero(batch["node"])
         near = exact.astype(np.float32)
-        found = neighbours(Graphs(near[nodes]), near, threshold - 1e-4)
-        links, ends = np.zeros(len(ids), np.int64), []
-        for k, other in enumerate(found):
+        asked = np.flatnonzero(batch["asked"])
+        found = neighbours(Graphs(near[nodes]), near[asked], threshold - 1e-4)
+        links, ends = np.zeros(len(ids), np.int64), [nodes[:0]] * len(ids)
+        for k, other in zip(asked, found, strict=True):
             other = nodes[other]
             other = other[(exact[other] @ exact[k] >= threshold) & (other != k)]
             links[k] = copies[other].sum()
-            ends.append(other)
+            ends[k] = other
         # Join the shard's own nodes here; only one link to each of its groups leaves the task.
         root = np.arange(len(ids))
 
@@ -206,7 +219,7 @@ def embedding_duplicates(rows: DataFrame, key: str, vector: str, label: str, thr
         to = [ids[np.unique(group[np.append(e, k)] if batch["node"].iat[k] else group[e])] for k, e in enumerate(ends)]
         return pd.DataFrame({"id": ids, "n": links, "to": to})
 
-    found = jobs.groupBy("kind", "target").applyInPandas(look_up, "id long, n long, to array<long>").checkpoint()
+    found = jobs.groupBy("kind", "target", "block").applyInPandas(look_up, "id long, n long, to array<long>").checkpoint()
     groups = components(found.select("id", F.explode("to").alias("to")), "id", "to")
     counts = found.groupBy("id").agg(F.sum("n").alias("n"))
     merged = (dealt.select("id", "label", "v", "copies").join(counts, "id").join(groups.withColumnRenamed("node", "id"), "id", "left")

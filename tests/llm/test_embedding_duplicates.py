@@ -1,5 +1,6 @@
 import numpy as np
 
+from icebed.llm import embedding_duplicates as module
 from icebed.llm.embedding_duplicates import duplicate_embeddings, embedding_duplicates
 from icebed.sources.tables import read_table
 
@@ -47,6 +48,24 @@ def test_clusters_copies_and_odd_vectors(table):
     assert recall(got, want) > 0.99 and np.mean([got[k][1] == want[k][1] for k in want]) > 0.99
 
 
+def test_large_label_is_looked_up_in_bounded_blocks(table, monkeypatch):
+    monkeypatch.setattr(module, "SHARD_ROWS", 100)
+    rng, sizes, deal = np.random.default_rng(2), [], module.look_up_jobs
+
+    def counted(dealt):
+        jobs = deal(dealt)
+        sizes.extend(r["count"] for r in jobs.groupBy("kind", "target", "block").count().collect())
+        return jobs
+
+    monkeypatch.setattr(module, "look_up_jobs", counted)
+    centres = rng.normal(size=(300, 24))
+    rows = [(i, (centres[i % 300] + rng.normal(size=24) * 0.15).tolist(), 1) for i in range(1500)]
+    got = {r.k: (r.n_links, r.component) for r in embedding_duplicates(table("k long, v array<double>, l int", rows), "k", "v", "l").collect()}
+    want = brute(rows)
+    assert max(sizes) < 1.5 * (1 + module.BLOCK_SHARDS) * 100
+    assert recall(got, want) > 0.99 and np.mean([got[k][1] == want[k][1] for k in want]) > 0.99
+
+
 def test_stored_tables(spark, sf_mid, odd):
     for folder in (sf_mid, odd):
         rows = [(r.vec_id, r.embedding, r.label) for r in read_table(spark, folder, "embeddings").collect()]
