@@ -11,7 +11,9 @@ equal stretches are merged by a 64-bit digest, before any text moves: a passage
 copied a million times is looked at once.  Only anchors with different stretches
 around them are left; those stretches are dealt over shards by anchor.  Each shard
 orders its suffixes to a depth of 100 bytes by Larsson-Sadakane refinement, and
-suffixes of equal rank are equal strings.
+suffixes of equal rank are equal strings.  An anchor with more stretches than a shard
+holds, such as a short licence line between ever different words, is not dealt to one:
+its strings are compared by 128-bit digests, whose groups need no common task.
 
 Null texts are empty; texts under 100 bytes stay whole.  Ids must be unique integers.
 """
@@ -20,11 +22,12 @@ from __future__ import annotations
 
 import functools
 import itertools
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from icebed.llm.scratch import Scratch
@@ -36,7 +39,7 @@ LENGTH, GRAM = 100, 32
 WIDTH = LENGTH - GRAM + 1
 #: Strings whose anchors are found together; the arrays for them fit a processor's cache.
 STEP = 1 << 17
-#: Stretches sorted together; the number of shards follows the table.
+#: Stretches sorted together, and the most that one anchor may bring; the number of shards follows the table.
 SHARD_STRETCHES = 10_000
 #: Stretches cut out of their texts at a time.
 CUT_ROWS = 10_000
@@ -130,6 +133,27 @@ def _all_stretches(documents: DataFrame, doc: str, text: str) -> DataFrame:
         split, "doc long, start long, strings long, anchor long, digest long, times long")
 
 
+def later_strings(open_ones: DataFrame, scratch: Scratch) -> DataFrame:
+    """(doc, start, end) of the runs of strings in ``open_ones`` that stand earlier there, found by digest."""
+
+    def digests(batches):
+        for batch in batches:
+            for doc, start, data in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
+                n = len(data) - LENGTH + 1
+                for a in range(0, n, CUT_ROWS):
+                    places = range(a, min(n, a + CUT_ROWS))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([doc] * len(places), pa.int64()), pa.array([start + k for k in places], pa.int64()),
+                         pa.array([blake2b(data[k:k + LENGTH], digest_size=16).digest() for k in places], pa.binary())],
+                        names=["doc", "start", "digest"])
+
+    strings = scratch.keep("strings", open_ones.select("doc", "start", "bytes").mapInArrow(digests, "doc long, start long, digest binary"))
+    earliest = strings.groupBy("digest").agg(F.min(F.struct("doc", "start")).alias("at")).select("at.*")
+    run = F.col("start") - F.row_number().over(Window.partitionBy("doc").orderBy("start"))
+    return (strings.select("doc", "start").join(earliest, ["doc", "start"], "left_anti").withColumn("run", run)
+            .groupBy("doc", "run").agg(F.min("start").alias("start"), (F.max("start") + LENGTH).alias("end")).drop("run"))
+
+
 def repeated_spans(documents: DataFrame, scratch: Scratch, doc: str, text: str) -> DataFrame:
     """(doc, spans): the stretches of each document, as (start, end) bytes, that stand earlier."""
     everything = scratch.keep("all", _all_stretches(documents, doc, text))
@@ -163,6 +187,9 @@ def repeated_spans(documents: DataFrame, scratch: Scratch, doc: str, text: str)
     texts = documents.select(F.col(doc).cast("long").alias("doc"), F.col(text).cast("binary").alias("text")).join(wanted, "doc")
     open_ones = scratch.keep("open", texts.mapInArrow(cut, "doc long, start long, anchor long, bytes binary"))
     shards = open_ones.count() // SHARD_STRETCHES + 1
+    often = scratch.keep("often", open_ones.groupBy("anchor").count().where(F.col("count") > SHARD_STRETCHES).select("anchor"))
+    any_often = not often.isEmpty()
+    few = open_ones.join(often, "anchor", "left_anti") if any_often else open_ones
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["doc", "start"])
@@ -176,8 +203,10 @@ def repeated_spans(documents: DataFrame, scratch: Scratch, doc: str, text: str)
         later = order[1:][same[order][1:] == same[order][:-1]]
         return pd.DataFrame({"doc": docs[later], "start": places[later], "end": places[later] + LENGTH}).pipe(_join_spans)
 
-    partly = (open_ones.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
+    partly = (few.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
               .applyInPandas(lambda part: compare(part), "doc long, start long, end long"))
+    if any_often:
+        partly = partly.unionByName(later_strings(open_ones.join(often, "anchor", "left_semi"), scratch))
     copies = (repeated.select("doc", "start", "strings").join(first.select("doc", "start"), ["doc", "start"], "left_anti")
               .select("doc", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("end")))
     return partly.unionByName(copies).groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
@@ -194,7 +223,7 @@ def remove_repeats(documents: DataFrame, doc: str = "doc_id", text: str = "text"
     """(doc, n_bytes, removed spans, kept bytes) of every document."""
     scratch = Scratch(documents.sparkSession)
     spans = scratch.keep("spans", repeated_spans(documents, scratch, doc, text))
-    scratch.remove("repeated", "first", "open")
+    scratch.remove("repeated", "first", "open", "often", "strings")
 
     def cut(batches):
         for batch in batches:

@@ -1,6 +1,7 @@
 import hashlib
 import random
 
+from icebed.llm import repeated_passages
 from icebed.llm.repeated_passages import deduplicate_documents
 from icebed.sources.tables import read_table
 
@@ -32,5 +33,18 @@ def test_equals_brute_force(table, folder_of, spark, sf_small, odd):
         assert {r[0]: tuple(r[1:]) for r in deduplicate_documents(spark, folder).collect()} == want
 
 
+def test_frequent_short_passage_between_different_words(table, folder_of, spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SHARD_STRETCHES", 20)
+    rng, by_digest, later = random.Random(4), [], repeated_passages.later_strings
+    monkeypatch.setattr(repeated_passages, "later_strings", lambda found, scratch: by_digest.append(found.count()) or later(found, scratch))
+    word = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    # Texts made up for the test: one line of 80 bytes between words that differ, or agree in some texts.
+    line, near = word(80), [word(30) for _ in range(5)]
+    rows = [(i, word(90) + (rng.choice(near) if i % 3 else word(30)) + line + word(90)) for i in range(150)]
+    built = folder_of(documents=table("doc_id long, text string", rows))
+    assert {r[0]: tuple(r[1:]) for r in deduplicate_documents(spark, built).collect()} == brute(rows)
+    assert by_digest and by_digest[0] >= 150
+
+
 def test_empty_table(table, folder_of, spark):
     assert deduplicate_documents(spark, folder_of(documents=table("doc_id long, text string", []))).count() == 0
