@@ -14,11 +14,13 @@ are, each with a slot of its own.
 
 from __future__ import annotations
 
+import uuid
 from collections import deque
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from icebed.llm.scratch import Scratch
 from icebed.sources.tables import read_table
 from icebed.workspace import checkpoint_root
 
@@ -64,19 +66,19 @@ def transfers(sizes: dict[int, int], capacities: list[int]) -> dict[tuple[int, i
     return {k: v for k, v in flow.items() if v}
 
 
-def reshard(rows: DataFrame, size: str, old: str, shares: list[float], order: list[str | Column]) -> DataFrame:
+def reshard(rows: DataFrame, scratch: Scratch, size: str, old: str, shares: list[float], order: list[str | Column]) -> DataFrame:
     """``rows`` with shard (0 to len(shares) - 1) and slot (gapless from 0 in each shard).
 
     ``size`` is a positive long, ``old`` the present shard (int, may be null) and ``order``
     tells rows apart.  ``shares`` are the new shards' relative capacities."""
-    checkpoint_root(rows.sparkSession)
     total = rows.agg(F.count("*")).first()[0]
     blocks = max(1, total // BLOCK_ROWS)
     line = rows.withColumns({
         "__old": F.coalesce(F.col(old), F.lit(-1)),
         "__class": -F.floor(4 * F.log2(size)).cast("int"), "__block": F.pmod(F.xxhash64(*order), F.lit(blocks)).cast("int")})
     key = ["__old", "__class", "__block"]
-    sums = line.groupBy(*key).agg(F.sum(size).alias("__bytes")).checkpoint()
+    sums = line.groupBy(*key).agg(F.sum(size).alias("__bytes"))
+    sums = scratch.keep("sums", sums)
     sizes = {r[0]: r[1] for r in sums.groupBy("__old").agg(F.sum("__bytes")).collect()}
     whole, ends = sum(sizes.values()), [0]
     for k in range(len(shares)):
@@ -98,8 +100,8 @@ def reshard(rows: DataFrame, size: str, old: str, shares: list[float], order: li
     along = Window.partitionBy("__old").orderBy("__class", "__block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(*key, F.coalesce(F.sum("__bytes").over(along), F.lit(0)).alias("__offset"))
     inside = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = (line.join(offsets, key).withColumn("__at", F.col("__offset") + F.sum(size).over(inside) - F.col(size))
-              .withColumn("shard", target.cast("int")).drop("__offset").checkpoint())
+    placed = scratch.keep("placed", line.join(offsets, key).withColumn("__at", F.col("__offset") + F.sum(size).over(inside) - F.col(size))
+                          .withColumn("shard", target.cast("int")).drop("__offset"))
     counts = placed.groupBy("shard", *key).agg(F.count("*").alias("__rows"))
     before = Window.partitionBy("shard").orderBy(*key).rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("shard", *key, F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__start"))
@@ -115,21 +117,33 @@ def affected_shards(placed: DataFrame, old: str) -> list[int]:
 
 
 def rewrite(placed: DataFrame, old: str, path: str) -> list[int]:
-    """Write the affected shards to ``path`` as shard=<n> folders, in slot order; the files of
-    all other shards stay valid as they are.  ``path`` must not exist.  Returns the shards."""
+    """Write the affected shards to ``path`` as shard=<n> folders, each file in slot order; the files
+    of all other shards stay valid as they are.  ``path`` must not exist.  Returns the shards."""
     changed = affected_shards(placed, old)
-    (placed.where(F.col("shard").isin(changed)).repartition("shard").sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(path))
+    (placed.where(F.col("shard").isin(changed)).repartition("shard", F.floor(F.col("slot") / BLOCK_ROWS))
+     .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path))
     return changed
 
 
 def balance_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Spread all documents, now stored by source, over 16 shards of near equal bytes."""
-    text = F.coalesce("text", F.lit(""))
-    rows = read_table(spark, folder, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.pmod(F.crc32(F.coalesce("source", F.lit("")).cast("binary")), F.lit(16)).cast("int").alias("old_shard"))
-    checkpoint_root(spark)
-    placed = reshard(rows.checkpoint(), "size", "old_shard", [1.0] * 16, ["doc_id", "text_crc32"])
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
-                         F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+    """Spread all documents, now stored by source, over 16 shards of near equal bytes.
+
+    Affected shards are written with their whole documents to a new folder shards-<id> of the
+    checkpoint folder; the rows returned for them are read from those files."""
+    text = F.coalesce("document.text", F.lit(""))
+    size, crc = (F.octet_length(text) + 1).cast("long"), F.crc32(text.cast("binary"))
+    rows = read_table(spark, folder, "documents").select(F.struct("*").alias("document")).select(
+        "document", size.alias("size"), crc.alias("text_crc32"),
+        F.pmod(F.crc32(F.coalesce("document.source", F.lit("")).cast("binary")), F.lit(16)).cast("int").alias("old_shard"))
+    scratch, path = Scratch(spark), f"{checkpoint_root(spark)}/shards-{uuid.uuid4().hex}"
+    placed = reshard(rows, scratch, "size", "old_shard", [1.0] * 16, ["document.doc_id", "text_crc32"])
+    stored = placed.select("document", "old_shard", F.col("slot").cast("long").alias("slot"), "shard")
+    changed = rewrite(stored, "old_shard", path)
+
+    def digest(shards: DataFrame) -> DataFrame:
+        return shards.select("document.doc_id", size.alias("size"), crc.alias("text_crc32"), F.lit("bytes").alias("law"), "shard",
+                             "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+
+    same = scratch.keep("same", digest(stored.where(~F.col("shard").isin(changed))))
+    scratch.remove("placed", "sums")
+    return digest(spark.read.schema(stored.schema).parquet(path)).unionByName(same)
