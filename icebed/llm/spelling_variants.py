@@ -33,7 +33,6 @@ from pyspark.sql import functions as F
 from icebed.llm.scratch import Scratch
 
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
-LOWER = {k: k + 32 for k in range(65, 91)}
 #: Lengths of grams; a shorter gram is extended if it stands at more than ``OFTEN`` places of the words.
 SHORT, LONG, OFTEN = 2, 3, 100
 #: In longer words, neighbouring places share a list, so that the index stays linear in the text.
@@ -51,14 +50,15 @@ def count_words(documents: DataFrame, text: str) -> DataFrame:
         found: Counter[str] = Counter()
 
         def take() -> pa.RecordBatch:
-            out = pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], names=["word", "n"])
+            words = pa.array([w.encode().lower() for w in found], pa.binary())  # of bytes, only A-Z have a lower case
+            out = pa.RecordBatch.from_arrays([words.cast(pa.string()), pa.array(list(found.values()), pa.int64())], names=["word", "n"])
             found.clear()
             return out
 
         for batch in batches:
             for value in batch.column(0):
                 if value.is_valid:
-                    found.update(LETTERS.findall(value.as_py().translate(LOWER)))
+                    found.update(LETTERS.findall(value.as_py()))
                     if len(found) > HELD_WORDS:
                         yield take()
         yield take()

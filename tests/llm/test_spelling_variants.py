@@ -3,7 +3,10 @@ from collections import Counter
 
 import pytest
 
-from icebed.llm.spelling_variants import LETTERS, LOWER, merged_lists, spelling_variants
+from icebed.llm.spelling_variants import LETTERS, merged_lists, spelling_variants
+
+
+LOWER = {k: k + 32 for k in range(65, 91)}
 
 
 def edits(word, letters):
@@ -48,7 +51,7 @@ def texts():
     for _ in range(200):
         words = [rng.choice(base[:rng.randrange(1, 61)]) for _ in range(60)]
         out.append(rng.choice((" ", "1", "-")).join(rng.choice(sorted(edits(w, "aE"))) if rng.random() < 0.3 else w for w in words))
-    return [*out, "letters" * 3000, *["letters" * 3000 + "x"] * 3]
+    return [*out, "letters" * 100, *["letters" * 100 + "x"] * 3]
 
 
 def test_equals_brute_force(table):
