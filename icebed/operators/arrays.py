@@ -19,6 +19,8 @@ from pyspark.sql.window import Window
 from icebed import columns as C
 
 RUN_KEY = ["name", "i", "j0"]
+# Columns of an array row that one overlap sweep covers.
+SWEEP_COLUMNS = 100_000
 
 
 def distinct_runs(slabs: DataFrame) -> DataFrame:
@@ -249,26 +251,30 @@ def integrity(slabs: DataFrame) -> DataFrame:
     cells, cells covered by more than one distinct run, and whether the distinct
     runs tile the array's rectangle exactly once.
 
-    Overlaps are found with a sweep over run start and end events inside each
-    array row (a window per (name, i), as wide as one array row), not by
-    exploding cells.
+    Overlaps are found with a sweep over run start and end events, not by
+    exploding cells.  Runs are cut at fixed columns first, so a sweep covers one
+    block of one array row, however long the row is.  Cells are hashed before
+    anything is shuffled.
     """
     stored = slabs.groupBy("name").agg(F.count("*").alias("n_stored"))
-    runs = slabs.dropDuplicates(["name", "i", "j0", "vals"])
+    runs = slabs.select("name", "i", "j0", F.size("vals").cast("bigint").alias("size"), F.xxhash64("vals").alias("hash")).distinct()
+    end = F.col("j0") + F.col("size")
     per_name = runs.groupBy("name").agg(
         F.count("*").alias("n_distinct"),
-        F.sum(F.size("vals")).cast("bigint").alias("n_cells"),
+        F.sum("size").alias("n_cells"),
         (F.max("i") + 1).alias("_rows"),
-        F.max(F.col("j0") + F.size("vals")).cast("bigint").alias("_cols"),
+        F.max(end).alias("_cols"),
     )
-    events = runs.select(
-        "name", "i",
+    first, last = F.expr(f"j0 div {SWEEP_COLUMNS}"), F.expr(f"(j0 + size - 1) div {SWEEP_COLUMNS}")
+    cut = runs.where("size > 0").select("name", "i", "j0", end.alias("end"), F.explode(F.sequence(first, last)).alias("block"))
+    events = cut.select(
+        "name", "i", "block",
         F.explode(F.array(
-            F.struct(F.col("j0").alias("pos"), F.lit(1).alias("d")),
-            F.struct((F.col("j0") + F.size("vals")).cast("bigint").alias("pos"), F.lit(-1).alias("d")),
+            F.struct(F.greatest("j0", F.col("block") * SWEEP_COLUMNS).alias("pos"), F.lit(1).alias("d")),
+            F.struct(F.least("end", (F.col("block") + 1) * SWEEP_COLUMNS).alias("pos"), F.lit(-1).alias("d")),
         )).alias("e"),
-    ).groupBy("name", "i", F.col("e.pos").alias("pos")).agg(F.sum("e.d").alias("d"))
-    w = Window.partitionBy("name", "i").orderBy("pos")
+    ).groupBy("name", "i", "block", F.col("e.pos").alias("pos")).agg(F.sum("e.d").alias("d"))
+    w = Window.partitionBy("name", "i", "block").orderBy("pos")
     cover = events.withColumn("cover", F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
         "next", F.lead("pos").over(w))
     shared = cover.where((F.col("cover") >= 2) & F.col("next").isNotNull()).groupBy("name").agg(

@@ -27,6 +27,7 @@ same rows then give the same model whatever order they arrived in.
 
 from __future__ import annotations
 
+import json
 import math
 import time
 from dataclasses import dataclass
@@ -34,12 +35,12 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from icebed import columns as C
 from icebed.operators.sampling import partition_rows
-from icebed.workspace import checkpoint_root
+from icebed.workspace import checkpoint_root, read_text_file, write_text_file
 
 FEATURES = "features"
 ENCODED = "__enc_"
@@ -52,18 +53,20 @@ def encode_features(features, keep_invalid: bool) -> SQLTransformer:
 
     Trees compare features against thresholds only, so +Infinity and -Infinity
     behave exactly like the largest and smallest finite doubles, which replace
-    them.  With ``keep_invalid`` a null or NaN feature becomes the smallest
-    double as well, so a missing value always falls on the low side of a split;
-    otherwise it reaches the assembler, which stops the fit.
+    them.  With ``keep_invalid`` each feature becomes two columns, in which a null
+    or NaN is the smallest and the largest double: by choosing the column, every
+    split learns the side that its missing values belong on.  Otherwise a missing
+    value reaches the assembler, which stops the fit.
     """
     cases = []
-    for i, c in enumerate(features):
-        x = f"`{c}`"
-        miss = f"WHEN {x} IS NULL OR isnan({x}) THEN -{MAX_DOUBLE} " if keep_invalid else ""
-        cases.append(
-            f"CASE {miss}WHEN {x} = CAST('Infinity' AS DOUBLE) THEN {MAX_DOUBLE} "
-            f"WHEN {x} = CAST('-Infinity' AS DOUBLE) THEN -{MAX_DOUBLE} ELSE {x} END AS `{ENCODED}{i}`"
-        )
+    for side in ("-", "") if keep_invalid else (None,):
+        for c in features:
+            x = f"`{c}`"
+            miss = f"WHEN {x} IS NULL OR isnan({x}) THEN {side}{MAX_DOUBLE} " if keep_invalid else ""
+            cases.append(
+                f"CASE {miss}WHEN {x} = CAST('Infinity' AS DOUBLE) THEN {MAX_DOUBLE} "
+                f"WHEN {x} = CAST('-Infinity' AS DOUBLE) THEN -{MAX_DOUBLE} ELSE {x} END AS `{ENCODED}{len(cases)}`"
+            )
     return SQLTransformer(statement=f"SELECT *, {', '.join(cases)} FROM __THIS__")
 
 
@@ -116,7 +119,7 @@ class FittedModel:
         return self.model.stages[-1]
 
     def _helpers(self) -> list[str]:
-        return [FEATURES] + [f"{ENCODED}{i}" for i in range(len(self.features))]
+        return [FEATURES, *self.model.stages[1].getInputCols()]
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``prediction``; helper columns are dropped again."""
@@ -130,6 +133,36 @@ class FittedModel:
             assembled = stage.transform(assembled)
         return list(self.trees.evaluateEachIteration(assembled, "squared"))
 
+    def save(self, path: str) -> None:
+        """Write the model to a folder, replacing an earlier one; :func:`load` reads it in any session."""
+        self.model.write().overwrite().save(f"{path}/pipeline")
+        about = {"features": self.features, "n_train": self.n_train, "fit_seconds": self.fit_seconds}
+        write_text_file(SparkSession.active(), f"{path}/about.json", json.dumps(about))
+
+
+def load(spark: SparkSession, path: str) -> FittedModel:
+    """A model written by :meth:`FittedModel.save`."""
+    about = json.loads(read_text_file(spark, f"{path}/about.json"))
+    return FittedModel(PipelineModel.load(f"{path}/pipeline"), tuple(about["features"]), about["n_train"], about["fit_seconds"])
+
+
+def feature_gains(spark: SparkSession, path: str) -> DataFrame:
+    """(feature, gain): each feature's share of the gain of all splits of the model saved in ``path``.
+
+    A split's gain is the drop in summed squared error over the rows that its tree was
+    fitted to.  The tree nodes are read from the saved model as a table, so nothing is
+    walked on the driver.  Every feature has a row; all are 0 when no tree splits."""
+    about = json.loads(read_text_file(spark, f"{path}/about.json"))
+    nodes = spark.read.parquet(f"{path}/pipeline/stages/2_*/data").select("nodeData.*").where("leftChild >= 0")
+    width = len(about["features"])
+    # A model that keeps missing values holds two columns for each feature, one block after the other.
+    gains = nodes.groupBy((F.col("split.featureIndex") % width).alias("pos")).agg(
+        F.sum(F.col("gain") * F.element_at("impurityStats", 1)).alias("gain"))
+    names = spark.createDataFrame(list(enumerate(about["features"])), "pos int, feature string")
+    total = F.sum("gain").over(Window.partitionBy())
+    return (names.join(gains, "pos", "left").withColumn("gain", F.coalesce("gain", F.lit(0.0)))
+            .select("feature", F.when(total > 0, F.col("gain") / total).otherwise(F.lit(0.0)).alias("gain")))
+
 
 def fit(train: DataFrame, features, preset: Preset, label: str = C.LABEL, n_rows: int | None = None,
         rows_per_partition: int = 1_000_000, keep_invalid: bool = False) -> FittedModel:
@@ -144,10 +177,10 @@ def fit(train: DataFrame, features, preset: Preset, label: str = C.LABEL, n_rows
     if n_rows == 0:
         raise ValueError("cannot fit a model on an empty training set")
     laid = partition_rows(train.select(C.ROW_ID, *features, label), n_rows, rows_per_partition)
+    width = len(features) * (2 if keep_invalid else 1)
     prep = [
         encode_features(features, keep_invalid),
-        VectorAssembler(inputCols=[f"{ENCODED}{i}" for i in range(len(features))], outputCol=FEATURES,
-                        handleInvalid="error"),
+        VectorAssembler(inputCols=[f"{ENCODED}{i}" for i in range(width)], outputCol=FEATURES, handleInvalid="error"),
     ]
     assembled = laid
     for stage in prep:

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from icebed import columns as C
-from icebed.functions import speed
+from icebed.functions import is_finite, speed
 from icebed.operators import arrays as A
-from icebed.operators.cleaning import keep_finite
+from icebed.operators.cleaning import distinct_rows, keep_finite
+from icebed.operators.joins import join_split
+from icebed.operators.locations import nearest_cell
 from icebed.plans import sqltext as sq
-from icebed.sources.tables import array_slabs
+from icebed.sources.tables import array_slabs, surface_points
 from icebed.workspace import job_folder
 
 FEATURES = list(C.FEATURE_SETS["full"])
@@ -90,10 +92,14 @@ class SlabIntegrityError(ValueError):
 
 
 def require_integrity(slabs: DataFrame, names) -> None:
-    """Stop before a training table is built from arrays that are not whole."""
-    bad = A.integrity(slabs.where(F.col("name").isin(list(names)))).where(~F.col("ok")).collect()
+    """Stop before a training table is built from arrays that are missing or not whole."""
+    found = {r["name"]: r["ok"] for r in A.integrity(slabs.where(F.col("name").isin(list(names)))).collect()}
+    missing = [n for n in names if n not in found]
+    if missing:
+        raise SlabIntegrityError("arrays are missing: " + ", ".join(missing))
+    bad = sorted(n for n, ok in found.items() if not ok)
     if bad:
-        raise SlabIntegrityError("arrays do not tile their rectangles: " + ", ".join(r["name"] for r in bad))
+        raise SlabIntegrityError("arrays do not tile their rectangles: " + ", ".join(bad))
 
 
 def require_arrays(slabs: DataFrame, row: int) -> None:
@@ -122,6 +128,65 @@ def training_table_from_arrays(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+# How far a grid cell may lie from a point that takes its values, in metres.
+CELL_DISTANCE = 1000.0
+
+
+def grid_places(slabs: DataFrame, shapes: dict[str, A.Shape]) -> DataFrame:
+    """(cell, x, y): flat position and map coordinates of every grid cell."""
+    return A.zip_grids(slabs, shapes, ["surf_x", "surf_y"]).select(
+        F.col(C.ROW_ID).alias("cell"), F.col("surf_x").alias("x"), F.col("surf_y").alias("y"))
+
+
+def track_points(slabs: DataFrame, shapes: dict[str, A.Shape]) -> DataFrame:
+    """(row_id, x, y, label): the columns of the track matrix, its rows zipped run by run."""
+    names = {0: "x", 1: "y", 2: C.LABEL}
+    name = F.coalesce(*(F.when(F.col("i") == i, n) for i, n in names.items()))
+    rows = slabs.where((F.col("name") == C.TRACK) & (F.col("i") < 3)).select(name.alias("name"), F.lit(0).cast("bigint").alias("i"), "j0", "vals")
+    return A.zip_grids(rows, dict.fromkeys(names.values(), A.Shape(2, 1, shapes[C.TRACK].n_cols)), names.values())
+
+
+def located_table(slabs: DataFrame) -> DataFrame:
+    """Clean labelled table by map location: every radar pick with the surface values of the
+    grid cell it lies in, where all of them and the pick are finite."""
+    require_arrays(slabs, 2)
+    shapes = A.collect_shapes(A.array_shapes(slabs))
+    picks = track_points(slabs, shapes).where(is_finite(C.LABEL))
+    placed = nearest_cell(picks, grid_places(slabs, shapes), CELL_DISTANCE).where("cell IS NOT NULL").drop("x", "y")
+    surface = keep_finite(A.zip_grids(slabs, shapes, C.GRIDS).withColumn(C.SPEED, speed()), FEATURES)
+    values = surface.withColumnRenamed(C.ROW_ID, "cell").checkpoint()
+    return join_split(placed, values, "cell").where(F.col(C.SPEED).isNotNull()).select(C.ROW_ID, "cell", "distance_m", *FEATURES, C.LABEL)
+
+
+def training_table_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """The training table of :func:`located_table`, written to the job folder; returns the written table."""
+    out = f"{job_folder(spark, 'training_table_by_location', folder)}/table"
+    located_table(array_slabs(spark, folder)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+COMPARED = {"diff_vx": "surf_vx", "diff_vy": "surf_vy", "diff_elv": "surf_elv", "diff_dhdt": "surf_dhdt", "diff_SMB": "surf_SMB"}
+
+
+def compare_with_grid(points: DataFrame, slabs: DataFrame) -> DataFrame:
+    """Every distinct observation with the grid cell it lies in and its surface values minus the
+    cell's; a difference is null unless both values are finite."""
+    require_integrity(slabs, C.GRIDS)
+    shapes = A.collect_shapes(A.array_shapes(slabs))
+    rows = distinct_rows(points.select(C.ROW_ID, "surf_x", "surf_y", *COMPARED.values()))
+    placed = nearest_cell(rows, grid_places(slabs, shapes), CELL_DISTANCE, "surf_x", "surf_y")
+    grid = A.zip_grids(slabs, shapes, list(COMPARED.values()))
+    values = grid.select(F.col(C.ROW_ID).alias("cell"), *(F.col(c).alias(n) for n, c in COMPARED.items())).checkpoint()
+    both = join_split(placed, values, "cell")
+    return both.select(C.ROW_ID, "cell", "distance_m", *(
+        F.when(is_finite(c) & is_finite(n), F.col(c) - F.col(n)).alias(n) for n, c in COMPARED.items()))
+
+
+def check_points_against_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations compared with the surface grids at their place."""
+    return compare_with_grid(surface_points(spark, folder), array_slabs(spark, folder))
+
+
 # Reference SQL (DuckDB) for the deterministic jobs above.
 
 _RUNS = "(SELECT DISTINCT ON (name, i, j0) * FROM array_slabs)"
@@ -217,3 +282,33 @@ SELECT st.name, n_stored, n_stored - n_distinct AS n_repeats, n_cells, n_expecte
        coalesce(n_shared, 0) AS n_shared, coalesce(n_shared, 0) = 0 AND n_cells = n_expected AS ok
 FROM st JOIN dc USING (name) LEFT JOIN sh USING (name)
 """
+
+_TRACK = f"""
+SELECT row_id, max(v) FILTER (WHERE i = 0) AS x, max(v) FILTER (WHERE i = 1) AS y, max(v) FILTER (WHERE i = 2) AS label
+FROM (SELECT i, j0 + unnest(range(len(vals))) AS row_id, unnest(vals) AS v FROM {_RUNS} r WHERE name = 'track_bed') GROUP BY row_id"""
+
+
+def _nearest_sql(points: str) -> str:
+    """(row_id, cell, distance_m) of the nearest cell of grid ``g`` to each of ``points`` (row_id, x, y)."""
+    return f"""
+SELECT row_id, first(cell ORDER BY d, cell) AS cell, min(d) AS distance_m
+FROM (SELECT p.row_id, g.row_id AS cell, sqrt((g.surf_x - p.x) * (g.surf_x - p.x) + (g.surf_y - p.y) * (g.surf_y - p.y)) AS d
+      FROM (SELECT * FROM {points} WHERE {sq.finite("x")} AND {sq.finite("y")}) p
+      JOIN (SELECT * FROM g WHERE {sq.finite("surf_x")} AND {sq.finite("surf_y")}) g
+        ON g.surf_x BETWEEN p.x - 1001 AND p.x + 1001 AND g.surf_y BETWEEN p.y - 1001 AND p.y + 1001)
+WHERE d <= 1000 GROUP BY row_id"""
+
+
+TRAINING_TABLE_BY_LOCATION_SQL = f"""
+WITH g AS ({_ZIP}), t AS ({_TRACK}), n AS ({_nearest_sql("t")}),
+r AS (SELECT n.*, {", ".join(f"g.{c}" for c in C.GRIDS)}, sqrt(surf_vx * surf_vx + surf_vy * surf_vy) AS velocity_magnitude, t.label
+      FROM n JOIN g ON g.row_id = n.cell JOIN t ON t.row_id = n.row_id)
+SELECT * FROM r WHERE {" AND ".join(sq.finite(c) for c in FEATURES + ["label"])}
+"""
+
+CHECK_POINTS_AGAINST_GRID_SQL = f"""
+WITH g AS ({_ZIP}), p AS (SELECT DISTINCT ON (row_id) *, surf_x AS x, surf_y AS y FROM surface_points), n AS ({_nearest_sql("p")})
+SELECT p.row_id, n.cell, n.distance_m,
+       {", ".join(f"CASE WHEN {sq.finite('p.' + c)} AND {sq.finite('g.' + c)} THEN p.{c} - g.{c} END AS {d}" for d, c in COMPARED.items())}
+FROM p LEFT JOIN n USING (row_id) LEFT JOIN g ON g.row_id = n.cell
+"""

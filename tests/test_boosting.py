@@ -52,3 +52,42 @@ def test_error_by_round_falls_and_ends_at_final_model(spark, sf_small):
     assert len(errs) == 6 and errs[-1] < errs[0]
     mse = M.regression_metrics(fitted.predict(rows)).collect()[0]["mse"]
     assert errs[-1] == pytest.approx(mse, rel=1e-9)
+
+
+def test_missing_values_take_the_side_that_fits_them(spark):
+    # Missing rows belong with the high values of x and with the low values of y.
+    rows = [(i, None if i % 4 == 0 else float(i), None if i % 4 == 1 else float(i), 0.0) for i in range(40)]
+    high = [(k, x, y, 10.0 if x is None or x > 20 else 0.0) for k, x, y, _ in rows]
+    low = [(k, x, y, 10.0 if y is not None and y > 20 else 0.0) for k, x, y, _ in rows]
+    for made in (high, low):
+        df = spark.createDataFrame(made, "row_id long, x double, y double, label double")
+        fitted = B.fit(df, ["x" if made is high else "y"], B.Preset(rounds=1, max_depth=1, learning_rate=0.2), keep_invalid=True)
+        assert all(r.prediction == pytest.approx(r.label) for r in fitted.predict(df).collect())
+
+
+def test_saved_model_scores_alike_in_another_session(spark, scratch_dir):
+    df = spark.createDataFrame([(i, float(i % 7), float(i % 5), float(i % 7 > 3) * i) for i in range(200)], "row_id long, x double, y double, label double")
+    fitted = B.fit(df, ["x", "y"], B.Preset(rounds=5, max_depth=3, learning_rate=0.25, subsample=0.8), keep_invalid=True)
+    fitted.save(f"{scratch_dir}/model")
+    other = spark.newSession()
+    loaded = B.load(other, f"{scratch_dir}/model")
+    assert (loaded.features, loaded.n_train) == (("x", "y"), 200)
+    want = {r.row_id: r.prediction for r in fitted.predict(df).collect()}
+    assert {r.row_id: r.prediction for r in loaded.predict(df.drop("label")).collect()} == want
+
+
+def test_gains_of_two_stumps_match_hand_computation(spark, scratch_dir):
+    # First tree: x splits 4 labels after the second row, squared error 131 -> 10.  Second tree: its targets are
+    # -2, 2, -4 and 4, twice the residuals; a split after the third leaves 40 -> 56/3.
+    df = spark.createDataFrame([(0, 0.0, 0.0, 5.0), (1, 1.0, 2.0, 5.0), (2, 2.0, 10.0, 5.0), (3, 3.0, 14.0, 5.0)], "row_id long, x double, label double, same double")
+    df = df.withColumn("z", F.when(F.col("x") > 2, 1.0).otherwise(0.0))
+    B.fit(df, ["x", "same"], B.Preset(rounds=2, max_depth=1, learning_rate=0.25)).save(f"{scratch_dir}/one")
+    assert {r.feature: r.gain for r in B.feature_gains(spark, f"{scratch_dir}/one").collect()} == {"x": pytest.approx(1.0), "same": 0.0}
+    # With x in steps of two rows, only z can make the second split.
+    steps = df.withColumn("x", F.floor(F.col("x") / 2).cast("double"))
+    B.fit(steps, ["x", "same", "z"], B.Preset(rounds=2, max_depth=1, learning_rate=0.25)).save(f"{scratch_dir}/two")
+    got = {r.feature: r.gain for r in B.feature_gains(spark, f"{scratch_dir}/two").collect()}
+    first, second = 131 - 10, 40 - 56 / 3
+    assert got == {"x": pytest.approx(first / (first + second)), "same": 0.0, "z": pytest.approx(second / (first + second))}
+    B.fit(df, ["same"], B.Preset(rounds=2, max_depth=1, learning_rate=0.25)).save(f"{scratch_dir}/none")
+    assert [tuple(r) for r in B.feature_gains(spark, f"{scratch_dir}/none").collect()] == [("same", 0.0)]
