@@ -3,6 +3,9 @@
 Commands:
   ingest-csv      <observations.csv> <output folder>   typed observation table
   holdout-native  <tables folder>    <output folder>   array holdout job: predictions CSV and metrics.txt
+  bed-model       <array files>      <output folder>   model from .npy arrays: predictions.csv and metrics.txt
+  fit-model       <tables folder>    <model folder>    deep model of all clean observations, saved for later runs
+  score-export    <model folder> <observations.csv> <output folder>   predictions of a saved model
   evaluate-parts  <predictions folder>                 RMSE, MAE and R² of part-*.csv files
 """
 
@@ -20,7 +23,7 @@ def _session():
 
 
 def main(argv: list[str]) -> int:
-    need = {"ingest-csv": 2, "holdout-native": 2, "evaluate-parts": 1}
+    need = {"ingest-csv": 2, "holdout-native": 2, "bed-model": 2, "fit-model": 2, "score-export": 3, "evaluate-parts": 1}
     if not argv or argv[0] not in need or len(argv) - 1 < need[argv[0]]:
         sys.stderr.write(USAGE)
         return 2
@@ -34,6 +37,19 @@ def main(argv: list[str]) -> int:
         from icebed.plans.workflows import array_holdout_native_to
 
         array_holdout_native_to(spark, args[0], args[1]).show(truncate=False)
+    elif cmd == "bed-model":
+        from icebed.plans.array_files import bed_model_from_files
+
+        bed_model_from_files(spark, args[0], args[1]).show(truncate=False)
+    elif cmd == "fit-model":
+        from icebed.plans.models import deep_full_model
+
+        deep_full_model(spark, args[0]).save(args[1])
+    elif cmd == "score-export":
+        from icebed.plans.new_exports import score_export
+        from icebed.sources.text import read_observation_csv
+
+        print(f"{score_export(spark, args[0], read_observation_csv(spark, args[1]), args[2]).count()} rows written to {args[2]}")
     else:
         from icebed.plans.saved import evaluate_prediction_files
 

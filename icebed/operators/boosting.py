@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 
 from icebed import columns as C
 from icebed.operators.sampling import partition_rows
-from icebed.workspace import checkpoint_root, read_text_file, write_text_file
+from icebed.workspace import checkpoint_root, list_files, read_text_file, write_text_file
 
 FEATURES = "features"
 ENCODED = "__enc_"
@@ -140,6 +140,11 @@ class FittedModel:
         write_text_file(SparkSession.active(), f"{path}/about.json", json.dumps(about))
 
 
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a whole model; its description is written last."""
+    return "about.json" in list_files(spark, path)
+
+
 def load(spark: SparkSession, path: str) -> FittedModel:
     """A model written by :meth:`FittedModel.save`."""
     about = json.loads(read_text_file(spark, f"{path}/about.json"))

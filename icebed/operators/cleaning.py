@@ -84,6 +84,14 @@ def model_columns(df: DataFrame, features=C.FEATURE_SETS["full"], target: str =
     return df.select(C.ROW_ID, *features, F.col(target).alias(C.LABEL))
 
 
+def finite_observations(points: DataFrame, *extra) -> DataFrame:
+    """Points whose seven measurements, speed and label are all finite, copies
+    included, as row_id, features, label and the ``extra`` columns."""
+    rows = with_speed(points.select(C.ROW_ID, *C.SURFACE, C.TARGET, *extra)).withColumnRenamed(C.TARGET, C.LABEL)
+    others = [c for c in rows.columns if c not in (C.ROW_ID, *C.FEATURE_SETS["full"], C.LABEL)]
+    return keep_finite(rows, list(C.FEATURE_SETS["full"]) + [C.LABEL]).select(C.ROW_ID, *C.FEATURE_SETS["full"], C.LABEL, *others)
+
+
 def clean_observations(points: DataFrame) -> DataFrame:
     """The clean observation rows: distinct points whose seven measurements,
     speed and label are all finite, as row_id, features and label.
@@ -92,9 +100,7 @@ def clean_observations(points: DataFrame) -> DataFrame:
     identical, so the order does not change the result) and shrinks the
     shuffle to the kept rows and the ten columns used.
     """
-    rows = model_columns(with_speed(points.select(C.ROW_ID, *C.SURFACE, C.TARGET)))
-    kept = keep_finite(rows, list(C.FEATURE_SETS["full"]) + [C.LABEL])
-    return distinct_rows(kept)
+    return distinct_rows(finite_observations(points))
 
 
 def missing_counts(df: DataFrame, cols) -> DataFrame:

@@ -109,16 +109,20 @@ def require_arrays(slabs: DataFrame, row: int) -> None:
     require_integrity(slabs, [*C.GRIDS, C.TRACK])
 
 
-def training_table(slabs: DataFrame, shapes: dict[str, A.Shape] | None = None, rule: str = "flat", row: int = 2,
-                   features=tuple(FEATURES)) -> DataFrame:
-    """Clean labelled table from arrays: positional pairing, derived speed, and
+def clean_table(slabs: DataFrame, shapes: dict[str, A.Shape], rule: str = "flat", row: int = 2, features=tuple(FEATURES)) -> DataFrame:
+    """Clean labelled table from whole arrays: positional pairing, derived speed, and
     only positions whose features and label are all finite."""
-    require_arrays(slabs, row)
-    shapes = shapes or A.collect_shapes(A.array_shapes(slabs))
     paired = A.align_labels(slabs, shapes, rule=rule, row=row).withColumn(C.SPEED, speed())
     return keep_finite(paired, list(features) + [C.LABEL]).select(C.ROW_ID, *FEATURES, C.LABEL)
 
 
+def training_table(slabs: DataFrame, shapes: dict[str, A.Shape] | None = None, rule: str = "flat", row: int = 2,
+                   features=tuple(FEATURES)) -> DataFrame:
+    """:func:`clean_table` of stored slabs, which are checked first."""
+    require_arrays(slabs, row)
+    return clean_table(slabs, shapes or A.collect_shapes(A.array_shapes(slabs)), rule, row, features)
+
+
 def training_table_from_arrays(spark: SparkSession, folder: str) -> DataFrame:
     """The clean array training table (flat rule, label row 2), validated first
     and written to the job folder; returns the written table."""

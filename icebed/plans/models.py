@@ -10,6 +10,7 @@ input table's path, size and modification time and by the fitting recipe.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark import StorageLevel
@@ -59,6 +60,15 @@ def deep_split_model(spark: SparkSession, folder: str) -> B.FittedModel:
     return _memo(spark, folder, "deep/split_exact", build)
 
 
+def stored_split_model(spark: SparkSession, folder: str) -> B.FittedModel:
+    """:func:`deep_split_model`, fitted once for each state of the input table and loaded from the job folder afterwards."""
+    state = hashlib.sha1(repr(fingerprint(spark, table_path(folder, "surface_points"))).encode()).hexdigest()[:12]
+    path = f"{job_folder(spark, 'stored_split_model', folder)}/{state}"
+    if not B.is_saved(spark, path):
+        deep_split_model(spark, folder).save(path)
+    return B.load(spark, path)
+
+
 def deep_full_model(spark: SparkSession, folder: str) -> B.FittedModel:
     """The deep preset fitted on all clean observation rows."""
     return _memo(spark, folder, "deep/all", lambda: B.fit(clean_rows(spark, folder), FEATURES, B.DEEP))

@@ -149,6 +149,19 @@ def prediction_map(spark: SparkSession, folder: str, count: int = 5000) -> DataF
     return drawn.select(C.ROW_ID, "surf_x", "surf_y").join(scored, C.ROW_ID)
 
 
+def feature_importance_by_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feature's share of the split gains of the study's model for its feature set; the
+    models are saved in the job folder, and the gains are read from there."""
+    out = job_folder(spark, "feature_importance_by_set", folder)
+    study_split(spark, folder)
+    fitted = B.concurrently({s: (lambda s=s: study_model(spark, folder, s)) for s in SETS})
+    parts = []
+    for s in SETS:
+        fitted[s].save(f"{out}/{s}")
+        parts.append(B.feature_gains(spark, f"{out}/{s}").select(F.lit(s).alias("feature_set"), "feature", "gain"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 # Reference SQL (DuckDB) for the typed ingest.
 
 _CELL = """CASE

@@ -32,7 +32,7 @@ class EmptySplit(ValueError):
     """A training or test set is empty, so no model can be fitted or scored."""
 
 
-def _require_rows(n_train: int, n_test: int) -> None:
+def require_rows(n_train: int, n_test: int) -> None:
     if n_train == 0 or n_test == 0:
         raise EmptySplit(f"cannot fit and evaluate: {n_train} training rows and {n_test} test rows")
 
@@ -45,7 +45,7 @@ def _console(m: DataFrame) -> list[str]:
     return lines
 
 
-def _metrics_file(spark: SparkSession, m: DataFrame, path: str, keys=M.FILE_KEYS) -> str:
+def metrics_file(spark: SparkSession, m: DataFrame, path: str, keys=M.FILE_KEYS) -> str:
     lines = [r["line"] for r in M.report_lines(m, keys).orderBy("line_no").collect()]
     write_text_file(spark, path, M.report_text(lines))
     return path
@@ -91,14 +91,14 @@ def array_sample_holdout_report(spark: SparkSession, folder: str) -> DataFrame:
     split = S.split_exact(sampled, 0.2, SEED).persist(StorageLevel.MEMORY_AND_DISK)
     n_test = split.where("split = 'test'").count()
     n_train = split.count() - n_test
-    _require_rows(n_train, n_test)
+    require_rows(n_train, n_test)
     fitted = B.fit(split.where("split = 'train'"), NO_DHDT, B.DEEP, n_rows=n_train, keep_invalid=True)
     scored = fitted.predict(split.where("split = 'test'")).persist()
     out = job_folder(spark, "array_sample_holdout_report", folder)
     P.export_single_csv(spark, scored.withColumn("_all", F.lit("predictions")), out, "_all",
                         [*NO_DHDT, C.LABEL, "prediction"])
     m = M.regression_metrics(scored)
-    _metrics_file(spark, m, f"{out}/metrics.txt")
+    metrics_file(spark, m, f"{out}/metrics.txt")
     return M.report_lines(m).select("metric", "value")
 
 
@@ -124,12 +124,12 @@ def holdout_native(spark: SparkSession, rows: DataFrame, out: str) -> DataFrame:
     split = S.split_random(clean, (0.8, 0.2), seed=SEED).persist(StorageLevel.MEMORY_AND_DISK)
     counts = split.groupBy().agg(F.count("*").alias("n"), F.count_if(F.col("split") == "test").alias("t")).collect()[0]
     n, n_test = counts["n"], counts["t"]
-    _require_rows(n - n_test, n_test)
+    require_rows(n - n_test, n_test)
     fitted = B.fit(split.where("split = 'train'"), NO_DHDT, B.DEEP, n_rows=n - n_test)
     scored = fitted.predict(split.where("split = 'test'")).persist()
     P.export_single_csv(spark, scored.withColumn("_all", F.lit("predictions")), out, "_all", [C.LABEL, "prediction"])
     m = M.regression_metrics(scored).persist()
-    _metrics_file(spark, m, f"{out}/metrics.txt", keys=M.FILE_KEYS_SHORT)
+    metrics_file(spark, m, f"{out}/metrics.txt", keys=M.FILE_KEYS_SHORT)
     return m.select(F.lit(n).cast("bigint").alias("n"), F.col("n").alias("n_test"), "mse", "mae", "r2")
 
 
@@ -146,7 +146,7 @@ def table_holdout_parts(spark: SparkSession, folder: str) -> DataFrame:
     scaled = scaling.apply_scaler(split, stats).persist(StorageLevel.MEMORY_AND_DISK)
     n_train = scaled.where("split = 'train'").count()
     n_test = scaled.where("split = 'test'").count()
-    _require_rows(n_train, n_test)
+    require_rows(n_train, n_test)
     fitted = B.fit(scaled.where("split = 'train'"), FULL, B.DEEP, n_rows=n_train)
     scored = fitted.predict(scaled.where("split = 'test'")).select(C.ROW_ID, "prediction")
     raw = split.where("split = 'test'").select(C.ROW_ID, C.LABEL, *FULL)
@@ -172,7 +172,7 @@ def subsample_holdout(spark: SparkSession, folder: str, fraction: float):
         split = S.split_exact(chosen, 0.2, SEED).persist(StorageLevel.MEMORY_AND_DISK)
         n_test = split.where("split = 'test'").count()
         m_rows = split.count()
-        _require_rows(m_rows - n_test, n_test)
+        require_rows(m_rows - n_test, n_test)
         fitted = B.fit(split.where("split = 'train'"), FULL, B.DEEP, n_rows=m_rows - n_test)
         scored = fitted.predict(split.where("split = 'test'"))
         metrics = M.regression_metrics(scored).persist()
@@ -204,7 +204,7 @@ def learning_curve(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for f in FRACTIONS:
         m_rows, n_test, metrics, _ = results[f]
-        _metrics_file(spark, metrics, f"{out}/output_{int(round(f * 100))}/metrics.txt")
+        metrics_file(spark, metrics, f"{out}/output_{int(round(f * 100))}/metrics.txt")
         parts.append(metrics.select(F.lit(f).alias("fraction"), F.lit(m_rows).cast("bigint").alias("n_rows"),
                                     F.col("n").alias("n_test"), "mse", "rmse", "mae", "r2"))
     result = parts[0]

@@ -13,6 +13,8 @@ untested here because h5py is not available).
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,21 @@ def _open(kind: str, path: str, name: str):
     raise ValueError(f"unknown array file kind {kind!r}")
 
 
+def array_files(path: str) -> dict[str, tuple[str, str]]:
+    """``(kind, path)`` of each named array: the ``<name>.npy`` files of a folder, or the datasets of an HDF5 file.
+
+    Readers open files directly, so ``path`` must be on a mount that the driver and all executors share."""
+    path = path.removeprefix("file://").removeprefix("file:")
+    if os.path.isdir(path):
+        return {f[:-4]: ("npy", os.path.join(path, f)) for f in sorted(os.listdir(path)) if f.endswith(".npy")}
+    if not os.path.exists(path):
+        raise FileNotFoundError(f"no array files at {path}")
+    import h5py
+
+    with h5py.File(path, "r") as f:
+        return {name: ("h5", path) for name in f}
+
+
 def array_shape(kind: str, path: str, name: str) -> tuple[int, ...]:
     return tuple(int(x) for x in _open(kind, path, name).shape)
 

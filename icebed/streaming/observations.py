@@ -172,10 +172,11 @@ def stream_daily_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_score_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Score streamed clean observations with the deep model fitted on the
-    training split of the stored clean rows."""
-    from icebed.plans.models import deep_split_model
+    training split of the stored clean rows.  The model is saved, so a restarted
+    stream goes on with the same one."""
+    from icebed.plans.models import stored_split_model
 
-    model = deep_split_model(spark, folder)
+    model = stored_split_model(spark, folder)
     return score_observations(spark, table_path(folder, "surface_points"), model,
                               *_folders(spark, "stream_score_observations", folder))
 
