@@ -3,9 +3,10 @@
 Given the shard that holds each row now and the capacity of each new shard, a
 minimum-cost flow from old to new shards decides how many bytes go where: staying
 costs nothing, moving costs one per byte.  The flow sees shards only, so it stays
-small for any number of rows.  Rows then follow it: those of an old shard form a
-line, large rows first, and each new shard takes its share of the line; the cuts
-among movers fall between small rows, so sizes come out near equal.
+small for any number of rows.  Rows then follow it in groups drawn by hash: the groups
+of an old shard form a line, large rows first, and each new shard takes its share of the
+line; the cuts among movers fall between groups of small rows, so sizes come out near equal.
+All of this is decided on counts.  The rows themselves move once, to the file they end in.
 
 A row's size is the UTF-8 length of its text plus one; null texts have length 0.
 Rows without an old shard are all moved.  Repeated rows and ids are kept as they
@@ -17,15 +18,17 @@ from __future__ import annotations
 import uuid
 from collections import deque
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from icebed.llm.scratch import Scratch
 from icebed.sources.tables import read_table
 from icebed.workspace import checkpoint_root
 
-#: Rows ordered together in one window; the number of blocks follows the table.
-BLOCK_ROWS = 20_000
+#: Hash values by which the rows of an old shard and a size class are dealt into groups.  The table of
+#: groups is sent to every task; it has at most this many rows for each old shard and size class.
+GROUPS = 1024
+#: Rows that a file of a new shard holds at least, but for the last.
+FILE_ROWS = 10_000
 
 
 def transfers(sizes: dict[int, int], capacities: list[int]) -> dict[tuple[int, int], int]:
@@ -66,63 +69,64 @@ def transfers(sizes: dict[int, int], capacities: list[int]) -> dict[tuple[int, i
     return {k: v for k, v in flow.items() if v}
 
 
-def reshard(rows: DataFrame, scratch: Scratch, size: str, old: str, shares: list[float], order: list[str | Column]) -> DataFrame:
-    """``rows`` with shard (0 to len(shares) - 1) and slot (gapless from 0 in each shard).
+def plan(rows: DataFrame, size: str, old: str, shares: list[float], order: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(``rows`` with their group, the groups): where every row goes, found without moving any.
 
     ``size`` is a positive long, ``old`` the present shard (int, may be null) and ``order``
-    tells rows apart.  ``shares`` are the new shards' relative capacities."""
-    total = rows.agg(F.count("*")).first()[0]
-    blocks = max(1, total // BLOCK_ROWS)
+    tells rows apart.  ``shares`` are the new shards' relative capacities.  A group has a
+    shard, the slot of its first row, and the file it starts in."""
+    key = ["_old", "_class", "_group"]
     line = rows.withColumns({
-        "__old": F.coalesce(F.col(old), F.lit(-1)),
-        "__class": -F.floor(4 * F.log2(size)).cast("int"), "__block": F.pmod(F.xxhash64(*order), F.lit(blocks)).cast("int")})
-    key = ["__old", "__class", "__block"]
-    sums = line.groupBy(*key).agg(F.sum(size).alias("__bytes"))
-    sums = scratch.keep("sums", sums)
-    sizes = {r[0]: r[1] for r in sums.groupBy("__old").agg(F.sum("__bytes")).collect()}
+        "_old": F.coalesce(F.col(old), F.lit(-1)), "_class": -F.floor(4 * F.log2(size)).cast("int"),
+        "_group": F.pmod(F.xxhash64(*order), F.lit(GROUPS)).cast("int")})
+    sums = line.groupBy(*key).agg(F.sum(size).alias("_bytes"), F.count("*").alias("_rows")).checkpoint()
+    sizes = {r[0]: r[1] for r in sums.groupBy("_old").agg(F.sum("_bytes")).collect()}
     whole, ends = sum(sizes.values()), [0]
     for k in range(len(shares)):
         ends.append(round(whole * sum(shares[:k + 1]) / sum(shares)))
     flow = transfers(sizes, [b - a for a, b in zip(ends, ends[1:])])
     # What stays comes first on each old shard's line, then the movers by target.
-    cuts = []
+    along = Window.partitionBy("_old").orderBy("_class", "_group")
+    middle = F.sum("_bytes").over(along) - F.col("_bytes") / 2
+    target = F.lit(None).cast("int")
     for i in sizes:
-        at = 0
+        at, inner = 0, F.lit(None).cast("int")
         for j in sorted((j for a, j in flow if a == i), key=lambda j: (j != i, j)):
-            cuts.append((i, at, j))
+            inner = F.when(F.col("_middle") >= at, j).otherwise(inner)
             at += flow[i, j]
-    target = F.lit(None).cast("int")
-    for i in sizes:
-        inner = F.lit(0)
-        for _, at, j in sorted(c for c in cuts if c[0] == i):
-            inner = F.when(F.col("__at") >= at, j).otherwise(inner) if at else F.lit(j)
-        target = F.when(F.col("__old") == i, inner).otherwise(target)
-    along = Window.partitionBy("__old").orderBy("__class", "__block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(*key, F.coalesce(F.sum("__bytes").over(along), F.lit(0)).alias("__offset"))
-    inside = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = scratch.keep("placed", line.join(offsets, key).withColumn("__at", F.col("__offset") + F.sum(size).over(inside) - F.col(size))
-                          .withColumn("shard", target.cast("int")).drop("__offset"))
-    counts = placed.groupBy("shard", *key).agg(F.count("*").alias("__rows"))
+        target = F.when(F.col("_old") == i, inner).otherwise(target)
     before = Window.partitionBy("shard").orderBy(*key).rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("shard", *key, F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__start"))
-    within = Window.partitionBy("shard", *key).orderBy("__at")
-    return (placed.join(starts, ["shard", *key]).withColumn("slot", F.col("__start") + F.row_number().over(within) - 1)
-            .drop(*key, "__at", "__start"))
+    groups = (sums.withColumn("_middle", middle).withColumn("shard", target)
+              .withColumn("_start", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+              .withColumn("_file", F.floor(F.col("_start") / FILE_ROWS))
+              .withColumn("_first", F.min("_start").over(Window.partitionBy("shard", "_file")))
+              .select(*key, "shard", "_start", "_file", "_first"))
+    return line, groups.checkpoint()
 
 
-def affected_shards(placed: DataFrame, old: str) -> list[int]:
+def place(line: DataFrame, groups: DataFrame, order: list[str]) -> DataFrame:
+    """The rows with shard and slot (gapless from 0 in each shard), those of a file side by side and in slot order."""
+    within = Window.partitionBy("shard", "_file").orderBy("_start", *order)
+    placed = line.join(F.broadcast(groups), ["_old", "_class", "_group"])
+    return (placed.withColumn("slot", F.col("_first") + F.row_number().over(within) - 1)
+            .drop("_old", "_class", "_group", "_start", "_file", "_first"))
+
+
+def affected_shards(groups: DataFrame) -> list[int]:
     """New shards whose set of rows differs from the old shard of the same number."""
-    moved = placed.where(~F.col(old).eqNullSafe(F.col("shard")))
-    return sorted(r[0] for r in moved.select(F.explode(F.array("shard", old))).distinct().where("col IS NOT NULL").collect())
+    moved = groups.where("_old != shard")
+    return sorted(r[0] for r in moved.select(F.explode(F.array("shard", "_old"))).distinct().where("col >= 0").collect())
+
 
+def reshard(rows: DataFrame, path: str, size: str, old: str, shares: list[float], order: list[str]) -> tuple[DataFrame, list[int]]:
+    """Write the affected shards of ``rows`` to ``path`` as shard=<n> folders, each file in slot order.
 
-def rewrite(placed: DataFrame, old: str, path: str) -> list[int]:
-    """Write the affected shards to ``path`` as shard=<n> folders, each file in slot order; the files
-    of all other shards stay valid as they are.  ``path`` must not exist.  Returns the shards."""
-    changed = affected_shards(placed, old)
-    (placed.where(F.col("shard").isin(changed)).repartition("shard", F.floor(F.col("slot") / BLOCK_ROWS))
-     .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path))
-    return changed
+    Returns the placed rows of all other shards, whose files stay valid as they are, and the
+    numbers of the shards written.  ``path`` must not exist."""
+    line, groups = plan(rows, size, old, shares, order)
+    changed = affected_shards(groups)
+    place(line, groups.where(F.col("shard").isin(changed)), order).write.partitionBy("shard").parquet(path)
+    return place(line, groups.where(~F.col("shard").isin(changed)), order), changed
 
 
 def balance_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,17 +137,11 @@ def balance_documents(spark: SparkSession, folder: str) -> DataFrame:
     text = F.coalesce("document.text", F.lit(""))
     size, crc = (F.octet_length(text) + 1).cast("long"), F.crc32(text.cast("binary"))
     rows = read_table(spark, folder, "documents").select(F.struct("*").alias("document")).select(
-        "document", size.alias("size"), crc.alias("text_crc32"),
+        "document", F.col("document.doc_id").alias("id"), size.alias("size"),
         F.pmod(F.crc32(F.coalesce("document.source", F.lit("")).cast("binary")), F.lit(16)).cast("int").alias("old_shard"))
-    scratch, path = Scratch(spark), f"{checkpoint_root(spark)}/shards-{uuid.uuid4().hex}"
-    placed = reshard(rows, scratch, "size", "old_shard", [1.0] * 16, ["document.doc_id", "text_crc32"])
-    stored = placed.select("document", "old_shard", F.col("slot").cast("long").alias("slot"), "shard")
-    changed = rewrite(stored, "old_shard", path)
-
-    def digest(shards: DataFrame) -> DataFrame:
-        return shards.select("document.doc_id", size.alias("size"), crc.alias("text_crc32"), F.lit("bytes").alias("law"), "shard",
-                             "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")
-
-    same = scratch.keep("same", digest(stored.where(~F.col("shard").isin(changed))))
-    scratch.remove("placed", "sums")
-    return digest(spark.read.schema(stored.schema).parquet(path)).unionByName(same)
+    path = f"{checkpoint_root(spark)}/shards-{uuid.uuid4().hex}"
+    same, _ = reshard(rows, path, "size", "old_shard", [1.0] * 16, ["id", "size"])
+    written = spark.read.schema(same.schema).parquet(path)
+    return written.unionByName(same).select(
+        F.col("id").alias("doc_id"), "size", crc.alias("text_crc32"), F.lit("bytes").alias("law"), "shard",
+        F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "old_shard")
