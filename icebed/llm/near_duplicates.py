@@ -12,8 +12,9 @@ reaches a threshold.  One 64-bit hash per shingle serves every step:
    overlap that is still possible, which drops most other pairs.
 3. Each list links its members to its first one.  Only members that are then
    still in different components are paired with each other, so a large group of
-   copies is never expanded into all its pairs.  A signature of 128 min-wise bits
-   keeps apart those that merely share a passage.
+   copies is never expanded into all its pairs.  A signature of 128 bits, from the
+   least of all shingles under 128 multiples of the same hash, keeps apart those that
+   merely share a passage.
 4. A uniform bottom-k sketch of the union estimates the similarity of each pair
    and drops clear misses; the exact similarity of the full sets decides the rest.
 
@@ -35,13 +36,13 @@ from icebed.llm.words import WordHasher, blank_separated, chunks, mix, runs
 from icebed.operators.joins import join_group_stats
 from icebed.sources.tables import read_table
 
-#: Cells of the table that tells rare from frequent shingles (4 MB, sent to every task).
-RARITY_CELLS = 1 << 20
+#: Cells of the table that tells rare from frequent shingles (8 MB, sent to every task).
+RARITY_CELLS = 1 << 22
 #: Values in the uniform sketch, and how far its estimate may lie below the
 #: threshold: six standard errors.
 SKETCH, SLACK = 64, 6 * (0.25 / 64) ** 0.5
-_BLOCK = 1 << 12
-#: One min-wise hash function for each bit of a signature.
+_BLOCK = 1 << 14
+#: A signature has one bit for each multiple of the shingle hash.
 _FACTORS = (mix(np.arange(1, 129, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
@@ -81,37 +82,39 @@ def _lists(values: list[np.ndarray]) -> pa.ListArray:
 
 
 def rarity(documents: DataFrame, text: str, words: int) -> np.ndarray:
-    """How many documents have a shingle in each cell, over the whole table."""
+    """How many documents have a shingle in each cell, over the whole table.
+
+    Only the order of the counts matters, so a task reports at most 255 for a cell."""
+
+    def table(counts: np.ndarray, blocks: list[int], most: type) -> pa.RecordBatch:
+        short = np.minimum(counts, np.iinfo(most).max).astype(most).reshape(-1, _BLOCK)
+        return pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), pa.array([x.tobytes() for x in short], pa.binary())], names=["block", "n"])
 
     def count(batches):
-        hasher, total = WordHasher(blank_separated()), np.zeros(RARITY_CELLS, np.int64)
+        hasher, total = WordHasher(blank_separated()), np.zeros(RARITY_CELLS, np.int32)
         for batch in batches:
             group: list[np.ndarray] = []
-            for one in shingle_sets(batch.column(0), words, hasher):
+            for k, one in enumerate(shingle_sets(batch.column(0), words, hasher), 1):
                 group.append(one)
-                if len(group) == 500:
-                    total += np.bincount(np.concatenate(group) % RARITY_CELLS, minlength=RARITY_CELLS)
+                if len(group) == 500 or k == batch.num_rows:
+                    np.add.at(total, np.concatenate(group) % RARITY_CELLS, 1)
                     group = []
-            if group:
-                total += np.bincount(np.concatenate(group) % RARITY_CELLS, minlength=RARITY_CELLS)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(RARITY_CELLS // _BLOCK, dtype=np.int32)), pa.array(list(total.reshape(-1, _BLOCK)))],
-            names=["block", "n"])
+        yield table(total, list(range(RARITY_CELLS // _BLOCK)), np.uint8)
 
     def add(batches):
         found: dict[int, np.ndarray] = {}
         for batch in batches:
-            for block, n in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                found[block] = found.get(block, 0) + n.values.to_numpy()
+            for block, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                found[block] = found.get(block, 0) + np.frombuffer(n, np.uint8).astype(np.int64)
         if found:
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(list(found.values()))], names=["block", "n"])
+            yield table(np.concatenate(list(found.values())), list(found), np.uint16)
 
-    kind = "block int, n array<long>"
+    kind = "block int, n binary"
     parts = documents.select(text).mapInArrow(count, kind).repartition("block").mapInArrow(add, kind)
-    out = np.zeros((RARITY_CELLS // _BLOCK, _BLOCK), np.int64)
+    out = np.zeros((RARITY_CELLS // _BLOCK, _BLOCK), np.uint16)
     for row in parts.toLocalIterator():
-        out[row.block] += row.n
-    return np.minimum(out.ravel(), 2**31 - 1).astype(np.int32)
+        out[row.block] = np.frombuffer(row.n, np.uint16)
+    return out.ravel()
 
 
 def sketches(documents: DataFrame, doc: str, text: str, words: int, threshold: int, cells: np.ndarray) -> DataFrame:
@@ -210,10 +213,11 @@ def near_duplicates(documents: DataFrame, doc: str = "doc_id", text: str = "text
     links = similar_pairs(star, documents, doc, text, words, threshold)
     found = components(links, "x", "y").checkpoint()
     # Lists of three or more that are not yet all together: pair members of different components.
-    placed = (shared.where("members > 2").drop("members").join(found.withColumnRenamed("node", "doc"), "doc", "left")
-              .withColumn("component", F.coalesce("component", "doc")))
+    known = (signatures.join(found.withColumnRenamed("node", "doc"), "doc", "left")
+             .withColumn("component", F.coalesce("component", "doc")))
+    placed = shared.where("members > 2").drop("members").join(known, "doc")
     mixed = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_lists = scratch.keep("open", placed.join(mixed.select("value"), "value", "left_semi").join(signatures, "doc"))
+    open_lists = scratch.keep("open", placed.join(mixed.select("value"), "value", "left_semi"))
     rest = (open_lists.alias("a").join(open_lists.alias("b"), (F.col("a.value") == F.col("b.value"))
                                        & (F.col("a.component") < F.col("b.component")) & _close(threshold) & _alike(threshold))
             .select(F.least("a.doc", "b.doc").alias("x"), F.greatest("a.doc", "b.doc").alias("y")).distinct()

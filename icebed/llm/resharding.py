@@ -26,7 +26,7 @@ from icebed.workspace import checkpoint_root
 
 #: Hash values by which the rows of an old shard and a size class are dealt into groups.  The table of
 #: groups is sent to every task; it has at most this many rows for each old shard and size class.
-GROUPS = 1024
+GROUPS = 256
 #: Rows that a file of a new shard holds at least, but for the last.
 FILE_ROWS = 10_000
 
