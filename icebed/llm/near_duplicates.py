@@ -9,7 +9,8 @@ reaches a threshold.  One 64-bit hash per shingle serves every step:
    and equals by hash, with k = (1 - threshold) * size + 1.  Two sets that reach
    the threshold always share a retained value, so inverted lists of retained
    values lose no pair; where in the order the shared value stands also limits the
-   overlap that is still possible, which drops most other pairs.
+   overlap that is still possible, which drops most other pairs.  A list keeps only
+   members that have a partner of like size in it.
 3. Each list links its members to its first one.  Only members that are then
    still in different components are paired with each other, so a large group of
    copies is never expanded into all its pairs.  A signature of 128 bits, from the
@@ -25,9 +26,13 @@ linked with nothing.  Document ids must be unique and not null.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+from operator import or_
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from icebed.llm.components import components
@@ -143,6 +148,12 @@ def sketches(documents: DataFrame, doc: str, text: str, words: int, threshold: i
         sketch, f"doc {kind}, n long, digest long, bits_1 long, bits_2 long, kept array<long>")
 
 
+def _size_class(threshold: int) -> Column:
+    """1 to 62; sets of sizes ``n`` that can reach the threshold are at most one class apart."""
+    step = max(1.25, 100 / threshold) * 1.0001
+    return F.least(F.floor(F.log("n") / math.log(step)) + 1, F.lit(62)).cast("int")
+
+
 def _close(threshold: int):
     """Can sets of sizes n and m, whose first shared values have i and j values before them, reach it?"""
     n, m, i, j = (F.col(x) for x in ("a.n", "b.n", "a.place", "b.place"))
@@ -201,11 +212,18 @@ def near_duplicates(documents: DataFrame, doc: str = "doc_id", text: str = "text
     first = sizes.where("n > 0").groupBy("n", "digest").agg(F.min("doc").alias("doc")).checkpoint()
     copies = (sizes.join(first.withColumnRenamed("doc", "__first"), ["n", "digest"]).where("doc != __first").select("doc"))
     members = join_group_stats(sets.where("n > 0").select("doc", "n", "kept"), copies, "doc", "left_anti")
-    # The first value that two similar sets share stands early in the smaller one, so a list needs an early member.
+    # Only documents of like size can be similar, and the first value they share stands early in one of them.
     early = F.col("place") * (100 + threshold) <= F.col("n") * (100 - threshold)
-    lists = (members.select("n", F.posexplode("kept").alias("place", "value")).groupBy("value")
-             .agg(F.count("*").alias("members"), F.max(early).alias("early")).where("members > 1 and early").drop("early"))
-    shared = scratch.keep("shared", members.select("doc", "n", F.posexplode("kept").alias("place", "value")).join(lists, "value"))
+    size = _size_class(threshold)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), size)
+    entries = members.select("n", F.posexplode("kept").alias("place", "value"))
+    lists = (entries.groupBy("value").agg(F.count("*").alias("members"), F.bit_or(bit).alias("sizes"), F.bit_or(F.when(early, bit)).alias("early"))
+             .where("members > 1 and early is not null"))
+    near = lambda sizes, *steps: reduce(or_, (F.getbit(sizes, size + k) == 1 for k in steps))
+    # A list with more members than sizes has two of one size, perhaps this one's.
+    partner = F.when(early, near(F.col("sizes"), -1, 1) | (F.col("members") > F.bit_count("sizes"))).otherwise(near(F.col("early"), -1, 0, 1))
+    shared = scratch.keep("shared", members.select("doc", "n", F.posexplode("kept").alias("place", "value")).join(lists, "value")
+                          .where(partner).select("value", "doc", "n", "place", "members"))
     scratch.remove("sets")
     hubs = shared.groupBy("value").agg(F.min(F.struct("doc", "n", "place")).alias("a"))
     star = (shared.join(hubs, "value").select("a", F.struct("doc", "n", "place").alias("b")).where("a.doc != b.doc")
@@ -216,7 +234,8 @@ def near_duplicates(documents: DataFrame, doc: str = "doc_id", text: str = "text
     known = (signatures.join(found.withColumnRenamed("node", "doc"), "doc", "left")
              .withColumn("component", F.coalesce("component", "doc")))
     placed = shared.where("members > 2").drop("members").join(known, "doc")
-    mixed = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    mixed = (placed.groupBy("value").agg(F.count("*").alias("left"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("left > 2 and low < high"))
     open_lists = scratch.keep("open", placed.join(mixed.select("value"), "value", "left_semi"))
     rest = (open_lists.alias("a").join(open_lists.alias("b"), (F.col("a.value") == F.col("b.value"))
                                        & (F.col("a.component") < F.col("b.component")) & _close(threshold) & _alike(threshold))
