@@ -30,11 +30,10 @@ from icebed.operators.joins import join_group_stats
 from icebed.sources.tables import read_table
 from icebed.workspace import checkpoint_root
 
-#: Most terms in the model, strongest evidence first; bounds what tasks receive.
-MODEL_TERMS = 20_000
 #: Least log-likelihood ratio (chi-square, one degree) for a term to enter the model.
 LEAST_EVIDENCE = 20.0
-#: Labelled texts that the model learns from; of more, an even draw by hash of the id.
+#: Labelled texts that the model learns from; of more, an even draw by hash of the id.  This
+#: also bounds the terms with clear evidence, all of which are sent to the tasks.
 TRAINING_TEXTS = 500_000
 #: Weight of the prior, in terms.
 PRIOR_TERMS = 1000.0
@@ -57,27 +56,33 @@ def _splitter() -> bytes:
 def maximal_segments(hits: list[tuple[int, float]], gap: float) -> list[tuple[float, int, int]]:
     """All maximal-scoring segments (score, first, last) of a token sequence in which
     ``hits`` gives the positive scores by position and every other token costs ``gap``.
-    Linear in the number of hits (the stack of candidate segments of Ruzzo and Tompa)."""
-    stack: list[tuple[float, float, int, int]] = []  # total before, total after, first, last
+
+    Takes time in proportion to the hits: each open segment knows the nearest one before it
+    that starts lower, and segments that nothing can extend any more are put aside."""
+    done: list[tuple[float, int, int]] = []
+    # Open segments: total before, total after, first, last, and the nearest earlier one that starts lower.
+    stack: list[tuple[float, float, int, int, int]] = []
     total, at = 0.0, 0
     for place, score in hits:
-        before = total + gap * (place - at)
-        total, at = before + score, place + 1
-        left, right, first, last = before, total, place, place
-        while stack:
-            # Candidates that start no lower cannot be extended to the left through here.
-            j = len(stack) - 1
+        left = total + gap * (place - at)
+        total, at = left + score, place + 1
+        first, j = place, len(stack) - 1
+        while True:
             while j >= 0 and stack[j][0] >= left:
-                j -= 1
+                j = stack[j][4]
             if j < 0:
-                # Nothing starts lower: what is on the stack is final and stays as it is.
+                # Nothing starts lower, so no later word can reach back over this one: all open segments are final.
+                done += [(b - a, start, end) for a, b, start, end, _ in stack]
+                stack.clear()
                 break
-            if stack[j][1] >= right:
+            if stack[j][1] >= total:
                 break
             left, first = stack[j][0], stack[j][2]
+            before = stack[j][4]
             del stack[j:]
-        stack.append((left, right, first, last))
-    return [(right - left, first, last) for left, right, first, last in stack]
+            j = before
+        stack.append((left, total, first, place, j))
+    return done + [(b - a, first, last) for a, b, first, last, _ in stack]
 
 
 def terms(word: bytes) -> list[str]:
@@ -134,7 +139,7 @@ def fit_terms(counts: DataFrame) -> tuple[dict[str, float], float]:
     ratio = 2 * (part(F.col("toxic"), expected) + part(F.col("clean"), F.col("toxic") + F.col("clean") - expected))
     kept = (counts.where("term != ''").select("term", "clean", odds.alias("odds"), ratio.alias("ratio"))
             .where((F.col("odds") > 0) & (F.col("ratio") >= LEAST_EVIDENCE))
-            .orderBy(F.desc("ratio"), "term").limit(MODEL_TERMS).toPandas())
+            .orderBy("term").toPandas())
     share = (kept["clean"].to_numpy() + 0.5) / n0
     score = kept["odds"].to_numpy()
     # The decay solves: expected exp(decay * token score) = 1 in clean texts.

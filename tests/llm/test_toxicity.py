@@ -43,3 +43,27 @@ def test_held_out_texts_and_odd_rows(table, folder_of):
     assert [(s.first, s.last) for s in got[4].segments] == [(2, 3)]
     unlabelled = folder_of(documents=docs, labels=table("doc_id long, toxic int", []))
     assert {r.score for r in score_documents(docs.sparkSession, unlabelled).collect()} == {0.0}
+
+
+def test_scan_takes_linear_time():
+    # Totals that keep falling leave every segment open for those behind it.
+    def steps(n):
+        class Counted(float):
+            calls = 0
+
+            def __add__(self, other):
+                return Counted(float(self) + other)
+
+            __radd__ = __add__
+
+            def __ge__(self, other):
+                Counted.calls += 1
+                return float(self) >= other
+
+        found = maximal_segments([(10 * i, Counted(1.0)) for i in range(n)], -0.5)
+        assert len(found) == n
+        rising = maximal_segments([(i * (i + 1) // 2, Counted(1.0 + i % 3)) for i in range(n)], -0.5)
+        assert rising == sorted(rising, key=lambda s: s[1])
+        return Counted.calls
+
+    assert steps(20_000) <= 11 * steps(2_000) + 100
