@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from icebed.llm.decontamination import WINDOW, contamination
+from icebed.llm.decontamination import contamination
 from icebed.llm.language import fit_text_model, identify
 from icebed.llm.near_duplicates import near_duplicates
 from icebed.llm.pieces import encode_texts
@@ -22,6 +22,9 @@ from icebed.operators.joins import join_group_stats
 from icebed.sources.tables import read_table
 from icebed.workspace import checkpoint_root
 
+#: Benchmark items with fewer words may stand in any text.
+EVIDENCE_WORDS = 5
+
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text is in no language that can be told."""
@@ -37,11 +40,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share ten consecutive words with a benchmark item.
+    """Drop documents that share ten consecutive words with a benchmark item, or hold a shorter item whole.
 
-    Shorter items are no evidence here: a clean document may well contain a few common words."""
+    Items of fewer than five words are no evidence: any clean document may contain a few common words."""
     words = F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
-    items = read_table(spark, sf_dir, "benchmark").where(words >= WINDOW)
+    items = read_table(spark, sf_dir, "benchmark").where(words >= EVIDENCE_WORDS)
     hit = contamination(docs, items).where("n_hit > 0").select("doc_id")
     return join_group_stats(docs, hit, "doc_id", "left_anti")
 
