@@ -41,7 +41,7 @@ ISSUED = re.compile(r"^(AKIA|ASIA|ghp_|gho_|github_pat_|glpat-|sk-|sk_live_|xox[
 ASSIGNED = re.compile(rf"(?:{SECRET_NAMES.pattern[4:]})[\w-]*[\"']?\s*(?:=>|:=|[=:])\s*(?:\"([^\"\n]+)\"|'([^'\n]+)'|([^\s\"',;]+))", re.IGNORECASE)
 #: Dictionary words are the most frequent words that together make up this share of the words of at
 #: least ``WORD_LENGTH`` letters in the corpus.
-DICTIONARY_SHARE, WORD_LENGTH = 0.95, 4
+DICTIONARY_SHARE, WORD_LENGTH = 0.8, 4
 #: Labelled findings that the forest learns from; of more, an even draw by hash.
 TRAINING_ROWS = 50_000
 TREES, DEPTH, SEED = 30, 6, 7
@@ -149,12 +149,12 @@ def seed_findings(candidates: DataFrame) -> DataFrame:
     secret = ((f(10) == 1) & (f(11) == 1) & (f(7) < 0.5) & (f(0) >= CLEAR_LENGTH)) | (f(13) == 1)
     harmless = ((f(10) == 0) & (f(13) == 0)) | (f(7) >= 0.5)
     return (candidates.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label IS NOT NULL")
-            .select("features", "label"))
+            .select("features", "label", "value"))
 
 
-def _draw(salt: int) -> Column:
-    """An even number from 0 to 1 for each finding; equal findings share it."""
-    return F.pmod(F.xxhash64("features", F.lit(salt)), F.lit(1 << 20)) / (1 << 20)
+def _draw(salt: int, by: str = "features") -> Column:
+    """An even number from 0 to 1 for each finding; findings equal in ``by`` share it."""
+    return F.pmod(F.xxhash64(by, F.lit(salt)), F.lit(1 << 20)) / (1 << 20)
 
 
 def without_evidence(features: str = "features") -> Column:
@@ -195,8 +195,9 @@ def judge(candidates: DataFrame, labelled: DataFrame) -> DataFrame:
 
 def held_out_quality(labelled: DataFrame) -> DataFrame:
     """(evidence, n, secrets, precision, recall) of a forest that learned from four fifths of the
-    findings, on the last fifth: with the evidence that labelled them, and without it."""
-    held_out = _draw(2) < 0.2
+    findings, on the last fifth: with the evidence that labelled them, and without it.  Findings of
+    one ``value`` are on the same side."""
+    held_out = _draw(2, "value") < 0.2
     learned = labelled.where(~held_out)
     forest = fit_forest(learned, _counts(learned))
     rows = labelled.where(held_out)
