@@ -4,6 +4,7 @@ Commands:
   ingest-csv      <observations.csv> <output folder>   typed observation table
   holdout-native  <tables folder>    <output folder>   array holdout job: predictions CSV and metrics.txt
   bed-model       <array files>      <output folder>   model from .npy arrays: predictions.csv and metrics.txt
+  surface-slope   <array files>      <output folder>   slope of every grid cell as array surf_slope
   fit-model       <tables folder>    <model folder>    deep model of all clean observations, saved for later runs
   score-export    <model folder> <observations.csv> <output folder>   predictions of a saved model
   evaluate-parts  <predictions folder>                 RMSE, MAE and R² of part-*.csv files
@@ -23,7 +24,7 @@ def _session():
 
 
 def main(argv: list[str]) -> int:
-    need = {"ingest-csv": 2, "holdout-native": 2, "bed-model": 2, "fit-model": 2, "score-export": 3, "evaluate-parts": 1}
+    need = {"ingest-csv": 2, "holdout-native": 2, "bed-model": 2, "surface-slope": 2, "fit-model": 2, "score-export": 3, "evaluate-parts": 1}
     if not argv or argv[0] not in need or len(argv) - 1 < need[argv[0]]:
         sys.stderr.write(USAGE)
         return 2
@@ -41,6 +42,10 @@ def main(argv: list[str]) -> int:
         from icebed.plans.array_files import bed_model_from_files
 
         bed_model_from_files(spark, args[0], args[1]).show(truncate=False)
+    elif cmd == "surface-slope":
+        from icebed.plans.slopes import surface_slope_from_files
+
+        print(f"{surface_slope_from_files(spark, args[0], args[1]).count()} cells written to {args[1]}")
     elif cmd == "fit-model":
         from icebed.plans.models import deep_full_model
 

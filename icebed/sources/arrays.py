@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 SLAB_SCHEMA = "name string, i bigint, j0 bigint, vals array<double>"
 
 
-def _open(kind: str, path: str, name: str):
+def open_array(kind: str, path: str, name: str):
     if kind == "npy":
         return np.load(path, mmap_mode="r")
     if kind == "h5":
@@ -48,7 +48,7 @@ def array_files(path: str) -> dict[str, tuple[str, str]]:
 
 
 def array_shape(kind: str, path: str, name: str) -> tuple[int, ...]:
-    return tuple(int(x) for x in _open(kind, path, name).shape)
+    return tuple(int(x) for x in open_array(kind, path, name).shape)
 
 
 def plan_runs(spark: SparkSession, shapes: dict[str, tuple[int, int]], run_cells: int,
@@ -86,7 +86,7 @@ def _read_runs(files: dict[str, tuple[str, str]]):
             for name, i, j0, n in zip(*cols):
                 if name not in handles:
                     kind, path = files[name]
-                    handles[name] = _open(kind, path, name)
+                    handles[name] = open_array(kind, path, name)
                 arr = handles[name]
                 row = arr[i, j0: j0 + n] if len(arr.shape) == 2 else arr[j0: j0 + n]
                 vals.append(np.asarray(row, dtype=np.float64))
