@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from icebed import columns as C
 from icebed.functions import is_finite, speed
 from icebed.operators import arrays as A
+from icebed.operators.approaches import nearest_points
 from icebed.operators.cleaning import distinct_rows, keep_finite
 from icebed.operators.joins import join_split
 from icebed.operators.locations import nearest_cell
@@ -191,6 +192,23 @@ def check_points_against_grid(spark: SparkSession, folder: str) -> DataFrame:
     return compare_with_grid(surface_points(spark, folder), array_slabs(spark, folder))
 
 
+def support_of_cells(points: DataFrame, slabs: DataFrame) -> DataFrame:
+    """(row_id, surf_x, surf_y, pick_id, distance_m, bed): every grid cell with a finite place and its nearest radar
+    pick, however far away; the last three are null when there is no pick at all."""
+    require_integrity(slabs, ["surf_x", "surf_y"])
+    cells = grid_places(slabs, A.collect_shapes(A.array_shapes(slabs))).where(is_finite("x") & is_finite("y"))
+    picks = points.where(is_finite("surf_x") & is_finite("surf_y") & is_finite(C.TARGET))
+    pick = F.struct(C.ROW_ID, F.col(C.TARGET).alias("bed")).alias("id")
+    near = nearest_points(cells, picks.select(pick, F.col("surf_x").alias("x"), F.col("surf_y").alias("y")))
+    return near.select(F.col("cell").alias(C.ROW_ID), F.col("x").alias("surf_x"), F.col("y").alias("surf_y"),
+                       F.col("id.row_id").alias("pick_id"), "distance_m", F.col("id.bed").alias("bed"))
+
+
+def nearest_pick_by_cell(spark: SparkSession, folder: str) -> DataFrame:
+    """Where a predicted bed map rests on data: the nearest pick of every grid cell."""
+    return support_of_cells(surface_points(spark, folder), array_slabs(spark, folder))
+
+
 # Reference SQL (DuckDB) for the deterministic jobs above.
 
 _RUNS = "(SELECT DISTINCT ON (name, i, j0) * FROM array_slabs)"
@@ -316,3 +334,13 @@ SELECT p.row_id, n.cell, n.distance_m,
        {", ".join(f"CASE WHEN {sq.finite('p.' + c)} AND {sq.finite('g.' + c)} THEN p.{c} - g.{c} END AS {d}" for d, c in COMPARED.items())}
 FROM p LEFT JOIN n USING (row_id) LEFT JOIN g ON g.row_id = n.cell
 """
+
+NEAREST_PICK_BY_CELL_SQL = f"""
+WITH g AS ({_ZIP}),
+p AS (SELECT DISTINCT row_id, surf_x AS x, surf_y AS y, track_bed_target AS bed FROM surface_points
+      WHERE {" AND ".join(sq.finite(c) for c in ("surf_x", "surf_y", C.TARGET))})
+SELECT row_id, surf_x, surf_y, near.id AS pick_id, near.d AS distance_m, near.bed AS bed
+FROM (SELECT g.row_id, g.surf_x, g.surf_y, min({{'d': sqrt((g.surf_x - p.x) * (g.surf_x - p.x) + (g.surf_y - p.y) * (g.surf_y - p.y)),
+                                                'id': p.row_id, 'bed': p.bed}}) AS near
+      FROM g LEFT JOIN p ON true WHERE {sq.finite("g.surf_x")} AND {sq.finite("g.surf_y")} GROUP BY ALL)
+"""
