@@ -7,7 +7,8 @@ looked up in every shard, in blocks of bounded size that each bring the shard's
 nodes along.  A look-up widens its beam until the worst vector in it
 lies below the threshold, so whole neighbourhoods are found; one that is still
 full at the widest beam compares itself with the shard exactly.  Each look-up job
-audits its own recall on exact answers and widens all beams until it passes.
+first audits its recall on links known from exact comparison, both of the shard's
+own vectors and of those looked up, and widens all beams until it passes.
 Found pairs are verified in double precision.
 
 Null labels, and vectors that are null, empty, zero or hold null or non-finite
@@ -29,7 +30,7 @@ SHARD_ROWS = 8192
 BLOCK_SHARDS = 4  # shards' worth of look-ups in one block
 DEGREE = 24  # links of a node
 BEAM, WIDEST = 48, 384
-AUDITED, RECALL = 64, 0.995
+AUDITED, RECALL = 256, 0.995  # links that an audit wants to test, and the share it must find
 _BLOCK = 512  # look-ups that walk together
 
 
@@ -126,32 +127,58 @@ class Graphs:
         return walk(self.vectors[:built], self.links[:built], queries, starts, beam)
 
 
+def known_links(graphs: Graphs, queries: np.ndarray, least: float) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Some of the queries that have a link, and all links of each, by exact comparison.
+
+    Queries are compared until AUDITED links are known, or as many queries as the graph has
+    nodes.  A node's own place is no link."""
+    order = np.random.default_rng(1).permutation(len(queries))[:len(graphs.vectors)]
+    asked, links, n = [order[:0]], [], 0
+    for a in range(0, len(order), _BLOCK):
+        near = queries[order[a:a + _BLOCK]] @ graphs.vectors.T
+        true = (near >= least) & (near < 1 - 1e-6)
+        some = np.flatnonzero(true.any(1))
+        asked.append(order[a:a + _BLOCK][some])
+        links += [np.flatnonzero(true[k]) for k in some]
+        n += int(true.sum())
+        if n >= AUDITED:
+            break
+    return np.concatenate(asked), links
+
+
+def within(graphs: Graphs, queries: np.ndarray, least: float, beam: int) -> list[np.ndarray]:
+    """For each query the nodes with a cosine of ``least`` or more that a beam finds."""
+    found: list[np.ndarray] = []
+    for a in range(0, len(queries), _BLOCK):
+        block, width = queries[a:a + _BLOCK], beam
+        part: list = [None] * len(block)
+        open_ = np.arange(len(block))
+        while len(open_):
+            if width > WIDEST or width >= len(graphs.vectors):  # the neighbourhood is larger than any beam: compare with all
+                for k in open_:
+                    part[k] = np.flatnonzero(graphs.vectors @ block[k] >= least)
+                break
+            ids, near = graphs.search(block[open_], width)
+            full = near.min(1) >= least
+            for k, i, x in zip(open_[~full], ids[~full], near[~full], strict=True):
+                part[k] = i[x >= least]
+            open_, width = open_[full], 2 * width
+        found += part
+    return found
+
+
 def neighbours(graphs: Graphs, queries: np.ndarray, least: float) -> list[np.ndarray]:
     """For each query the nodes with a cosine of ``least`` or more."""
-    checked = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    truth = queries[checked] @ graphs.vectors.T >= least
-    beam, size = min(BEAM, len(graphs.vectors)), len(graphs.vectors)
-    while True:
-        found: list[np.ndarray] = []
-        for a in range(0, len(queries), _BLOCK):
-            block, width = queries[a:a + _BLOCK], beam
-            part: list = [None] * len(block)
-            open_ = np.arange(len(block))
-            while len(open_):
-                if width > WIDEST or width >= size:  # the neighbourhood is larger than any beam: compare with all
-                    for k in open_:
-                        part[k] = np.flatnonzero(graphs.vectors @ block[k] >= least)
-                    break
-                ids, near = graphs.search(block[open_], width)
-                full = near.min(1) >= least
-                for k, i, x in zip(open_[~full], ids[~full], near[~full], strict=True):
-                    part[k] = i[x >= least]
-                open_, width = open_[full], 2 * width
-            found += part
-        hits = sum(int(truth[k, found[q]].sum()) for k, q in enumerate(checked))
-        if hits >= RECALL * truth.sum() or beam > WIDEST or beam >= size:
-            return found
-        beam *= 2
+    beam = BEAM
+    for audited in (graphs.vectors, queries):
+        asked, links = known_links(graphs, audited, least)
+        while beam <= WIDEST and beam < len(graphs.vectors):
+            found = within(graphs, audited[asked], least, beam)
+            hits = sum(len(np.intersect1d(x, y)) for x, y in zip(found, links, strict=True))
+            if hits >= RECALL * sum(map(len, links)):
+                break
+            beam *= 2
+    return within(graphs, queries, least, beam)
 
 
 def _unit(column: pd.Series) -> np.ndarray:
