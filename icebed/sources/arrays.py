@@ -51,6 +51,14 @@ def array_shape(kind: str, path: str, name: str) -> tuple[int, ...]:
     return tuple(int(x) for x in open_array(kind, path, name).shape)
 
 
+def grid_shape(kind: str, path: str, name: str) -> tuple[int, int]:
+    """(rows, columns) of an array; a 1-D array is a single row."""
+    shape = array_shape(kind, path, name)
+    if len(shape) not in (1, 2):
+        raise ValueError(f"array {name} has {len(shape)} dimensions, expected 2")
+    return (1, *shape)[-2:]
+
+
 def plan_runs(spark: SparkSession, shapes: dict[str, tuple[int, int]], run_cells: int,
               runs_per_task: int) -> DataFrame:
     """(name, i, j0, n) of every run, ``run_cells`` cells of one array row each.
@@ -109,14 +117,7 @@ def scan_arrays(spark: SparkSession, files: dict[str, tuple[str, str]], run_cell
     single row.  The driver reads only the files' headers; the run list is
     generated by Spark (:func:`plan_runs`).
     """
-    shapes = {}
-    for name, (kind, path) in files.items():
-        shape = array_shape(kind, path, name)
-        if len(shape) == 1:
-            shape = (1, shape[0])
-        if len(shape) != 2:
-            raise ValueError(f"array {name} has {len(shape)} dimensions, expected 2")
-        shapes[name] = shape
+    shapes = {name: grid_shape(kind, path, name) for name, (kind, path) in files.items()}
     # Ship this module's reader with the task, so executors need no install.
     import sys
 
