@@ -46,6 +46,8 @@ RARITY_CELLS = 1 << 22
 #: Values in the uniform sketch, and how far its estimate may lie below the
 #: threshold: six standard errors.
 SKETCH, SLACK = 64, 6 * (0.25 / 64) ** 0.5
+#: Shingles of whole documents that a task hands over at a time (2 MB).
+SENT_VALUES = 1 << 18
 _BLOCK = 1 << 14
 #: A signature has one bit for each multiple of the shingle hash.
 _FACTORS = (mix(np.arange(1, 129, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -171,8 +173,14 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, doc: str, text: str, w
         def split(batches):
             hasher = WordHasher(blank_separated())
             for batch in batches:
-                found = [one[:most] for one in shingle_sets(batch.column(1), words, hasher)]
-                yield pa.RecordBatch.from_arrays([batch.column(0), _lists(found)], names=["doc", "values"])
+                found: list[np.ndarray] = []
+                held = 0
+                for k, one in enumerate(shingle_sets(batch.column(1), words, hasher), 1):
+                    found.append(one[:most].copy())
+                    held += len(found[-1])
+                    if held >= SENT_VALUES or k == batch.num_rows:
+                        yield pa.RecordBatch.from_arrays([batch.column(0).slice(k - len(found), len(found)), _lists(found)], names=["doc", "values"])
+                        found, held = [], 0
 
         wanted = pairs.select(F.explode(F.array("x", "y")).alias(doc)).distinct()
         texts = join_group_stats(documents.select(doc, text), wanted, doc, "left_semi")

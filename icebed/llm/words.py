@@ -1,6 +1,6 @@
 """Vectorised word splitting and hashing of Arrow text batches.
 
-A batch is cut into chunks of about a megabyte of text, so memory in a task does
+A batch is cut into chunks of about a quarter of a megabyte of text, so memory in a task does
 not follow the batch size, and every chunk is handled by a few NumPy passes over
 its bytes.  Texts are UTF-8; null reads as empty.
 """
@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ODD = np.uint64(0xBF58476D1CE4E5B9)
 
