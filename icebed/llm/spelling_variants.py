@@ -117,7 +117,8 @@ def near_words(words: DataFrame, extended: set[str]) -> DataFrame:
                 names=["list", "word", "n"])
 
     filed = words.select("word", "n").mapInArrow(file, "list long, word string, n long")
-    a, b = filed.alias("a"), filed.alias("b")
+    # The index holds many rows for each word, but the planner takes it to be as small as the table of words.
+    a, b = filed.alias("a"), filed.alias("b").hint("merge")
     pairs = (a.join(b, (F.col("a.list") == F.col("b.list")) & (F.col("a.word") < F.col("b.word"))
                     & (F.levenshtein("a.word", "b.word", 1) == 1))
              .select("a.word", "a.n", F.col("b.word").alias("near"), F.col("b.n").alias("near_n")).distinct())
@@ -133,7 +134,7 @@ def roots(forms: DataFrame) -> DataFrame:
     steps = forms.select("word", F.col("form").alias("root")).checkpoint()
     while True:
         ahead = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        longer = steps.join(ahead, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")).checkpoint()
+        longer = steps.join(ahead.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")).checkpoint()
         steps = longer.drop("moved")
         if longer.where("moved").isEmpty():
             return steps
@@ -153,5 +154,7 @@ def spelling_variants(documents: DataFrame, text: str = "text", letters: int = 5
     found = scratch.keep("near", near_words(words, frequent_grams(words)).groupBy("word", "n").agg(F.count("*").alias("n_near"), best.alias("best"))
                          .select("word", "n_near", F.when(-F.col("best.rank") >= ratio * F.col("n"), F.col("best.near")).alias("form"),
                                  F.when(-F.col("best.rank") >= ratio * F.col("n"), -F.col("best.rank")).alias("form_n")))
-    return (words.join(found, "word", "left").join(roots(found.where("form IS NOT NULL")), "word", "left")
+    # Files of words are much smaller than the words in memory, so none of these tables is sent through Spark's driver.
+    ends = roots(found.where("form IS NOT NULL"))
+    return (words.join(found.hint("merge"), "word", "left").join(ends.hint("merge"), "word", "left")
             .select("word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), "form_n"))

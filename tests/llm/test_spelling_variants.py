@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from icebed.llm.spelling_variants import LETTERS, merged_lists, spelling_variants
+from icebed.llm.spelling_variants import LETTERS, merged_lists, near_words, spelling_variants
 
 
 LOWER = {k: k + 32 for k in range(65, 91)}
@@ -61,6 +61,15 @@ def test_equals_brute_force(table):
     assert got["chainssss"][:2] == ("chainsss", "chain")
 
 
+def test_large_tables_are_not_broadcast(table, capsys):
+    docs = table("text string", [(t,) for t in texts()])
+    spelling_variants(docs).explain()
+    words = table("word string, n long", [("letter", 9), ("letters", 3)])
+    near_words(words.checkpoint(), set()).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 3 and "Broadcast" not in plans
+
+
 def test_empty_table_and_bad_parameters(table):
     none = table("text string", [])
     assert spelling_variants(none).count() == 0
