@@ -60,3 +60,10 @@ def test_ranking_slices_are_even_for_any_fraction(spark, monkeypatch, fraction):
     sample = df.orderBy(S.KEY).limit(m)
     sizes = [r["count"] for r in sample.groupBy(S.key_slice(sample, m).alias("slice")).count().collect()]
     assert sum(sizes) == m and len(sizes) == m // 200 and max(sizes) < 300
+
+
+def test_training_rows_are_laid_out_in_few_large_partitions(spark):
+    rows = spark.range(1000).withColumnRenamed("id", "row_id")
+    sizes = {n: S.partition_rows(rows, n).rdd.getNumPartitions() for n in (1, 50_000, 1_000_000, 9_000_000, 30_000_000)}
+    assert sizes == {1: 1, 50_000: 5, 1_000_000: 12, 9_000_000: 12, 30_000_000: 30}
+    assert S.partition_rows(rows, 1_000_000).count() == 1000
