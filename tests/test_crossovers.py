@@ -52,7 +52,8 @@ def test_only_known_flights_and_finite_picks_meet(spark):
 
 
 def test_nearest_points_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(approaches, "POINT_PAIRS", 64)
+    monkeypatch.setattr(approaches, "BOX_PAIRS", 64)
+    monkeypatch.setattr(approaches, "LIST_POINTS", 8)
     rng = random.Random(8)
     points = [(k, 250.0 * rng.randrange(60), 250.0 * rng.randrange(8)) for k in range(300)] + [(400 + k, 1e5 + 30 * rng.random(), 0.0) for k in range(50)]
     # Places far from all points, on them, between them (ties), repeated, and one off the map.
@@ -66,6 +67,20 @@ def test_nearest_points_equal_brute_force(spark, monkeypatch):
     assert not nearest_points(a.where("false"), b).collect()
 
 
+def test_only_crowded_boxes_are_cut(spark, monkeypatch):
+    monkeypatch.setattr(approaches, "BOX_PAIRS", 1000, raising=False)
+    rng, cut, real = random.Random(5), [], approaches._cut
+    monkeypatch.setattr(approaches, "_cut", lambda pairs, *inner: cut.append(pairs.select("at").distinct().count()) or real(pairs, *inner))
+    # Lone places all over the map, and a crowd at a third of its width, where no square ends.
+    spots = [(1e5 * i, 1e5 * j) for i in range(10) for j in range(0, 10, 3)]
+    crowd = lambda: [(3e5 + 8000 * rng.random(), 3e5 + 8000 * rng.random()) for _ in range(60)]
+    places, points = ([(k, x, y) for k, (x, y) in enumerate(at + crowd())] for at in (spots, [(x + 1, y) for x, y in spots]))
+    got = approaches.nearest_points(spark.createDataFrame(places, "cell long, x double, y double"), spark.createDataFrame(points, "id long, x double, y double"))
+    assert {r.cell: (r.distance_m, r.id) for r in got.collect()} == {
+        c: min((math.sqrt((x - u) * (x - u) + (y - v) * (y - v)), i) for i, u, v in points) for c, x, y in places}
+    assert len(cut) > 2 and set(cut[1:]) == {1}
+
+
 @pytest.mark.parametrize("which", ["odd", "sf_small", "sf_mid"])
 def test_cells_match_reference_sql(spark, request, which):
     folder = request.getfixturevalue(which)
