@@ -91,3 +91,21 @@ def test_gains_of_two_stumps_match_hand_computation(spark, scratch_dir):
     assert got == {"x": pytest.approx(first / (first + second)), "same": 0.0, "z": pytest.approx(second / (first + second))}
     B.fit(df, ["same"], B.Preset(rounds=2, max_depth=1, learning_rate=0.25)).save(f"{scratch_dir}/none")
     assert [tuple(r) for r in B.feature_gains(spark, f"{scratch_dir}/none").collect()] == [("same", 0.0)]
+
+
+def test_a_fit_takes_few_jobs_and_gives_the_same_trees_over_any_tasks(spark, monkeypatch):
+    df = spark.range(4000).selectExpr("id AS row_id", "double(id % 61) AS x", "double(id % 47) AS y", "double((id % 61) * (id % 47) % 101) AS label")
+    preset, found = B.Preset(rounds=12, max_depth=4, learning_rate=0.25, subsample=0.8), []
+    for rows in (10_000, 2_000):  # one task, two tasks
+        monkeypatch.setattr(B, "TASK_ROWS", rows)
+        spark.sparkContext.setJobGroup(f"fit {rows}", "")
+        fitted = B.fit(df, ["x", "y"], preset)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"fit {rows}")) < 30
+        found.append({r.row_id: r.prediction for r in fitted.predict(df).collect()})
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found[0] == found[1]
+
+
+def test_storage_without_a_mount_fits_the_same_stumps(spark, monkeypatch):
+    monkeypatch.setattr(B, "mounted_path", lambda *_: None)
+    test_two_stumps_match_hand_computation(spark)
