@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from icebed.llm.words import WordHasher, blank_separated, chunks
 from icebed.sources.tables import read_table
-from icebed.workspace import checkpoint_root
+from icebed.workspace import checkpoint_root, limit_batches
 
 #: Words with weights of their own and their classes; classes of all other words; state size.
 FREQUENT, CLASSES, ENDINGS, STATE = 2048, 64, 64, 32
@@ -40,6 +40,8 @@ SENT_WORDS = 200_000
 PASSES, RATE = 3, 0.01
 #: Tokens that are learned from in one task; the number of blocks follows the training texts.
 BLOCK_TOKENS = 1_000_000
+#: Tokens that a task scores at a time, whole texts at least; its memory follows them, not the batch.
+SCORED_TOKENS = 1_000_000
 #: Neighbouring weights that are averaged in one group.
 SLICE = 1024
 #: Steps between truncations, and documents that are walked side by side.
@@ -310,6 +312,7 @@ def score_texts(rows: DataFrame, train: Column, key: str = "doc_id", text: str =
     the smoothed word counts alone."""
     spark = rows.sparkSession
     checkpoint_root(spark)
+    limit_batches(spark)
     learned = rows.where(train)
     words = count_words(learned, text).checkpoint()
     counts = gather_counts(words)
@@ -322,10 +325,8 @@ def score_texts(rows: DataFrame, train: Column, key: str = "doc_id", text: str =
         hasher = WordHasher(blank_separated())
         whole = np.log10(counts.tokens + counts.distinct + 1)
         inner = np.log10(counts.endings.sum(1) + 1.0)
-        for batch in batches:
-            parts = [(*symbols(c, e, counts), c, np.diff(f)) for c, e, f in tokenize(batch.column(1), hasher)]
-            if not parts:
-                continue
+
+        def scored(keys, parts):
             seen, n, codes, sizes = (np.concatenate(x) for x in zip(*parts, strict=True))
             first = np.concatenate([[0], np.cumsum(sizes)])
             owner = np.repeat(np.arange(len(sizes)), sizes)
@@ -335,11 +336,21 @@ def score_texts(rows: DataFrame, train: Column, key: str = "doc_id", text: str =
             model = network.score(seen, first) / np.log(10) + add(np.where(rare, own - inner[np.where(rare, seen - FREQUENT, 0)], 0))
             open_ = n < 0
             ends = np.concatenate([[0], np.cumsum(add(open_))]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes.astype(np.int64)), pa.array(add(n > 0).astype(np.int64)), pa.array(add(own - whole)),
+            return pa.RecordBatch.from_arrays(
+                [keys, pa.array(sizes.astype(np.int64)), pa.array(add(n > 0).astype(np.int64)), pa.array(add(own - whole)),
                  pa.array(model), pa.ListArray.from_arrays(pa.array(ends), pa.array(codes[open_].view(np.int64)))],
                 names=["key", "n_tokens", "known", "base", "model", "open"])
 
+        for batch in batches:
+            parts, held, at, to = [], 0, 0, 0
+            for c, e, f in tokenize(batch.column(1), hasher):
+                parts.append((*symbols(c, e, counts), c, np.diff(f)))
+                held += len(c)
+                to += len(f) - 1
+                if held >= SCORED_TOKENS or to == batch.num_rows:
+                    yield scored(batch.column(0).slice(at, to - at), parts)
+                    parts, held, at = [], 0, to
+
     kind = rows.schema[key].dataType.simpleString()
     found = rows.select(key, text).mapInArrow(
         score, f"key {kind}, n_tokens long, known long, base double, model double, open array<long>").checkpoint()
