@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from icebed.llm.words import chunks, lower_table
 from icebed.sources.tables import read_table
-from icebed.workspace import checkpoint_root
+from icebed.workspace import checkpoint_root, limit_batches
 
 #: Cells of the gram tables; a model holds this many numbers for each language.
 GRAM_CELLS = 1 << 14
@@ -45,6 +45,7 @@ def _grams(data: np.ndarray, lower: np.ndarray) -> np.ndarray:
 
 def fit_text_model(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, np.ndarray]:
     """Log-probability of every gram cell in each labelled language."""
+    limit_batches(labelled.sparkSession)
 
     def count(batches):
         lower, found = lower_table(), {}

@@ -40,6 +40,7 @@ from icebed.llm.scratch import Scratch
 from icebed.llm.words import WordHasher, blank_separated, chunks, mix, runs
 from icebed.operators.joins import join_group_stats
 from icebed.sources.tables import read_table
+from icebed.workspace import limit_batches
 
 #: Cells of the table that tells rare from frequent shingles (8 MB, sent to every task).
 RARITY_CELLS = 1 << 22
@@ -213,6 +214,7 @@ def near_duplicates(documents: DataFrame, doc: str = "doc_id", text: str = "text
     """(doc, n, component) of every document: its set size and the smallest linked id.
 
     ``threshold`` is a similarity in hundredths."""
+    limit_batches(documents.sparkSession)
     scratch = Scratch(documents.sparkSession)
     sets = scratch.keep("sets", sketches(documents, doc, text, words, threshold, rarity(documents, text, words)))
     sizes = sets.select("doc", "n", "digest").checkpoint()

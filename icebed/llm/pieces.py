@@ -22,14 +22,16 @@ import functools
 import math
 import os
 import re
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from icebed.sources.tables import read_table
+from icebed.workspace import limit_batches
 
 MARK = "▁"
 _WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
@@ -212,7 +214,7 @@ def decode(ids: list[int], vocabulary: Vocabulary) -> str:
     return b"".join([vocabulary.texts[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
 
 
-def _groups(texts: list[str | None], size: int = 1 << 20):
+def _groups(texts: list[str | None], size: int = 1 << 18):
     """Slices of consecutive texts with about ``size`` characters each."""
     first = total = 0
     for k, text in enumerate(texts):
@@ -231,16 +233,20 @@ def encode_texts(rows: DataFrame, model_path: str, keep: list[str], text: str =
         encoder = Encoder(sent.value)
         for batch in batches:
             first = 0
-            for texts in _groups(batch[text].tolist()):
+            for texts in _groups(batch.column(len(keep)).to_pylist()):
                 if texts:
                     ids = encoder(texts)
                     same = [decode(i, encoder.vocabulary) == (t or "") for i, t in zip(ids, texts, strict=True)]
-                    part = batch[keep].iloc[first:first + len(texts)]
-                    yield part.assign(pieces=pd.Series([np.array(i, np.int32) for i in ids], part.index), exact=same)
+                    ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                    flat = np.fromiter(chain.from_iterable(ids), np.int32, ends[-1])
+                    yield pa.RecordBatch.from_arrays(
+                        [*(c.slice(first, len(texts)) for c in batch.columns[:len(keep)]), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), pa.array(same)],
+                        names=[*keep, "pieces", "exact"])
                     first += len(texts)
 
+    limit_batches(rows.sparkSession)
     kept = "".join(f"`{k}` {rows.schema[k].dataType.simpleString()}, " for k in keep)
-    return rows.select(*keep, text).mapInPandas(encode, f"{kept}pieces array<int>, exact boolean")
+    return rows.select(*keep, text).mapInArrow(encode, f"{kept}pieces array<int>, exact boolean")
 
 
 def encode_documents(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
